@@ -480,8 +480,10 @@ def sessions_by_time_gap(spark: SparkSession, folder: str, gap_seconds: int = 21
     per_piece = flagged.groupBy("user_id", "_chunk").agg(F.sum("_start").alias("_s"))
     before = F.sum("_s").over(Window.partitionBy("user_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1))
     per_piece = per_piece.select("user_id", "_chunk", F.coalesce(before, F.lit(0)).alias("_base"))
+    # Rows sharing a time always share a session; a range frame over the time
+    # gives them one number whatever order the tie takes.
     within = F.sum("_start").over(
-        Window.partitionBy("user_id", "_chunk").orderBy("utc_time", "checkin_id").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy("user_id", "_chunk").orderBy("utc_time").rangeBetween(Window.unboundedPreceding, 0)
     )
     numbered = flagged.join(per_piece, on=["user_id", "_chunk"]).withColumn("gap_session_no", (F.col("_base") + within).cast("int"))
     return numbered.groupBy("user_id", "gap_session_no").agg(

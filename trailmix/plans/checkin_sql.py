@@ -19,10 +19,12 @@ WHERE ts IS NOT NULL AND tz_offset_min IS NOT NULL
 """
 
 # Great-circle distance in km between (lat1, lon1) and (lat2, lon2), degrees.
-HAVERSINE = (
-    "2 * 6371.0 * asin(sqrt(least(1.0, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
-    " + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))"
+_HAV_A = (
+    "(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)"
+    " + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))"
 )
+# DuckDB's least() skips nulls, so the clamp is a CASE that keeps a null input null.
+HAVERSINE = "2 * 6371.0 * asin(sqrt(CASE WHEN " + _HAV_A + " > 1 THEN 1.0 ELSE " + _HAV_A + " END))"
 
 _PAIR_DIST = HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="c.lat", lon2="c.lon")
 
@@ -243,8 +245,8 @@ WITH d AS (SELECT DISTINCT * FROM ({VALID_CHECKINS})),
 f AS (SELECT *, CASE WHEN lag(utc_time) OVER w IS NULL
                        OR date_diff('second', lag(utc_time) OVER w, utc_time) > 21600 THEN 1 ELSE 0 END AS new_session
       FROM d WINDOW w AS (PARTITION BY user_id ORDER BY utc_time, checkin_id)),
-g AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY utc_time, checkin_id
-                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gap_session_no FROM f)
+g AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY utc_time
+                                       RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gap_session_no FROM f)
 SELECT user_id, CAST(gap_session_no AS INTEGER) AS gap_session_no, min(utc_time) AS start_utc, max(utc_time) AS end_utc,
        count(*) AS n_checkins, count(DISTINCT session_id) AS n_given_sessions
 FROM g GROUP BY user_id, gap_session_no
