@@ -67,7 +67,8 @@ def weekday_of_epoch(ms, unit: str = "ms") -> Column:
 def weekday_name(weekday) -> Column:
     """English day name of a Monday-first weekday number."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, _col(weekday) + F.lit(1))
+    wd = _col(weekday)
+    return F.when(wd.isNotNull(), F.element_at(names, wd + F.lit(1)))
 
 
 def local_date_of_ms(ms) -> Column:

@@ -75,10 +75,14 @@ def _candidate_blocks(cities_r: DataFrame, cell: float) -> DataFrame:
     )
 
 
-def _all_block(cities_r: DataFrame) -> DataFrame:
-    return cities_r.groupBy(F.lit(0).cast("long").alias("_key")).agg(
-        F.collect_list(F.struct("city_id", "_lat_r", "_lon_r", "_cos")).alias("_cands")
-    )
+# The coarsest grid: cubes of side 4 put the whole unit sphere into the one
+# block (-1, -1, -1), so this level compares a point with every city.
+WHOLE_SPHERE_CELL = 4.0
+
+
+def _whole_sphere_block(cities_r: DataFrame) -> DataFrame:
+    whole = _block_key(F.lit(-1), F.lit(-1), F.lit(-1), WHOLE_SPHERE_CELL)
+    return _candidate_blocks(cities_r, WHOLE_SPHERE_CELL).filter(F.col("_key") == whole)
 
 
 def _scored(cands: str):
@@ -95,10 +99,21 @@ def _scored(cands: str):
 
 
 def _best(scored: str):
-    dmin = F.array_min(F.transform(F.col(scored), lambda s: s["d"]))
-    tol = dmin * F.lit(1.0 + TIE_RELATIVE)
-    best_id = F.array_min(F.transform(F.filter(F.col(scored), lambda s: s["d"] <= tol), lambda s: s["id"]))
-    return dmin, best_id
+    """Struct (d, id): least distance and the lowest city_id within the tie margin.
+
+    The candidates are sorted once by (distance, id); a fold then walks the
+    prefix within the margin of the first. Nothing derived from the array is
+    referenced inside a lambda, which would re-evaluate it for every element.
+    """
+    ordered = F.array_sort(F.col(scored))
+    first = F.element_at(ordered, 1)
+    init = F.struct(first["d"].alias("d"), first["id"].alias("id"))
+
+    def step(acc, e):
+        within = e["d"] <= acc["d"] * F.lit(1.0 + TIE_RELATIVE)
+        return F.struct(acc["d"].alias("d"), F.when(within & (e["id"] < acc["id"]), e["id"]).otherwise(acc["id"]).alias("id"))
+
+    return F.aggregate(ordered, init, step)
 
 
 def nearest_city(
@@ -107,14 +122,16 @@ def nearest_city(
     lat: str = "lat",
     lon: str = "lon",
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
-    coarse_factors: tuple[float, ...] = (1.0, 6.0),
+    coarse_factors: tuple[float, ...] = (0.05, 0.5),
 ) -> DataFrame:
     """Adds ``city_id, city_name, country_code, country_name, dist_km`` to ``points``.
 
     ``points`` may be any DataFrame with latitude and longitude columns in
     degrees; rows without a position get nulls. Only cities with a valid
     position take part. ``coarse_factors`` set the search radius of each grid
-    level as multiples of the mean city spacing.
+    level as multiples of the mean city spacing: check-ins lie close to cities,
+    so a fine first level settles nearly every point with one or two
+    candidates. The factors affect speed only, never the result.
     """
     vc = valid_cities(cities)
     n_cities = vc.count()
@@ -172,9 +189,9 @@ def nearest_city(
         blocks = _candidate_blocks(cities_r, cell).withColumnRenamed("_key", k).withColumnRenamed("_cands", c)
         df = df.withColumn(k, probe).join(maybe_broadcast(blocks), on=k, how="left")
         df = df.withColumn(s, _scored(c))
-        dmin, best_id = _best(s)
         d, b = f"_d{level}", f"_b{level}"
-        df = df.withColumn(d, dmin).withColumn(b, best_id).drop(c, s, k)
+        df = df.withColumn("_bst", _best(s))
+        df = df.withColumn(d, F.col("_bst.d")).withColumn(b, F.col("_bst.id")).drop(c, s, k, "_bst")
         settled = F.col(d).isNotNull() & (
             F.lit(2.0) * F.sin(F.col(d) * F.lit(1.0 + TIE_RELATIVE) / F.lit(2.0 * EARTH_RADIUS_KM)) + F.lit(1e-12) < F.lit(radius)
         )
@@ -182,13 +199,19 @@ def nearest_city(
         open_rows = open_rows & ~F.coalesce(settled, F.lit(False))
 
     k, c, s = "_kall", "_call", "_sall"
-    everything = _all_block(cities_r).withColumnRenamed("_key", k).withColumnRenamed("_cands", c)
-    probe = F.when(open_rows, F.lit(0).cast("long"))
+    everything = _whole_sphere_block(cities_r).withColumnRenamed("_key", k).withColumnRenamed("_cands", c)
+    whole_key = _block_key(
+        F.floor(F.col("_px") / WHOLE_SPHERE_CELL - 0.5),
+        F.floor(F.col("_py") / WHOLE_SPHERE_CELL - 0.5),
+        F.floor(F.col("_pz") / WHOLE_SPHERE_CELL - 0.5),
+        WHOLE_SPHERE_CELL,
+    )
+    probe = F.when(open_rows, whole_key)
     if not use_broadcast:
-        probe = F.when(open_rows, F.lit(0).cast("long")).otherwise(-F.lit(1) - F.pmod(F.xxhash64("_plat", "_plon"), F.lit(1 << 20)))
+        probe = F.when(open_rows, whole_key).otherwise(-F.lit(1) - F.pmod(F.xxhash64("_plat", "_plon"), F.lit(1 << 20)))
     df = df.withColumn(k, probe).join(maybe_broadcast(everything), on=k, how="left")
     df = df.withColumn(s, _scored(c))
-    _, best_all = _best(s)
+    best_all = _best(s)["id"]
     chosen = F.when(picks[0][0], picks[0][1])
     for settled, b in picks[1:]:
         chosen = chosen.when(settled, b)
