@@ -87,9 +87,20 @@ def read_cities_tsv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> D
     return raw.select(F.xxhash64(*[F.col(f.name) for f in fields]).alias("city_id"), *[f.name for f in fields])
 
 
-def read_posts_tsv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Posts from headerless TSV with the 14 declared fields; quote marks are data."""
-    return _typed(_read_strings(spark, path, POSTS, mode), POSTS)
+def read_posts_tsv(spark: SparkSession, path: str, mode: str = "FAILFAST", with_id: bool = False) -> DataFrame:
+    """Posts from headerless TSV; quote marks are data.
+
+    The raw feed has 13 fields (``epoch_ms`` first, no id). Its ``post_id`` is a
+    stable hash of the whole line, so repeated deliveries of one post share an
+    id. ``with_id=True`` reads files that carry ``post_id`` as a first field.
+    """
+    if with_id:
+        return _typed(_read_strings(spark, path, POSTS, mode), POSTS)
+    fields = [f for f in POSTS.fields if f.name != "post_id"]
+    schema = T.StructType(fields)
+    raw = _read_strings(spark, path, schema, mode)
+    ident = F.xxhash64(*[F.coalesce(F.col(f.name), F.lit("\u0000")) for f in fields]).alias("post_id")
+    return _typed(raw.select(ident.cast("string").alias("post_id"), *[f.name for f in fields]), POSTS)
 
 
 def read_word_list_text(spark: SparkSession, path: str) -> DataFrame:
