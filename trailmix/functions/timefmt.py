@@ -29,12 +29,15 @@ def _col(c: Column | str) -> Column:
 def parse_checkin_time(text) -> Column:
     """Strictly parse ``y-M-d H:m:s`` into TIMESTAMP_NTZ; null for anything else.
 
+    One pattern match guards the shape, one split yields the six numbers.
     Calendar validity (month 13, 30 February, hour 24, second 60) is checked
     explicitly, so the result does not depend on ANSI mode or the time zone.
     """
     s = _col(text)
-    part = [F.regexp_extract(s, CHECKIN_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    y, mo, d, h, mi, se = part
+    parts = F.split(s, "[- :]")
+    # try_ forms: these run only behind the shape check, but must not raise
+    # under ANSI mode whatever order the optimizer evaluates predicates in.
+    y, mo, d, h, mi, se = [F.try_element_at(parts, F.lit(i)).try_cast("int") for i in range(1, 7)]
     in_range = (h <= 23) & (mi <= 59) & (se <= 59)
     ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, se)
     return F.when(s.rlike(CHECKIN_TIME_PATTERN) & in_range, ts)
