@@ -37,6 +37,12 @@ PAIRS = {
     "category_transitions": (cj.category_transitions, cs.CATEGORY_TRANSITIONS),
     "city_transitions": (cj.city_transitions, cs.CITY_TRANSITIONS),
     "sessions_by_time_gap": (cj.sessions_by_time_gap, cs.SESSIONS_BY_TIME_GAP),
+    "user_activity_summary": (cj.user_activity_summary, cs.USER_ACTIVITY_SUMMARY),
+    "top_sessions_per_country": (cj.top_sessions_per_country, cs.TOP_SESSIONS_PER_COUNTRY),
+    "cross_border_sessions": (cj.cross_border_sessions, cs.CROSS_BORDER_SESSIONS),
+    "checkin_daily_activity": (cj.checkin_daily_activity, cs.CHECKIN_DAILY_ACTIVITY),
+    "user_radius_of_gyration": (cj.user_radius_of_gyration, cs.USER_RADIUS_OF_GYRATION),
+    "checkin_duplicates_report": (cj.checkin_duplicates_report, cs.CHECKIN_DUPLICATES_REPORT),
     "post_ingest": (pj.post_ingest, ps.POST_INGEST),
     "lexicon_ingest": (pj.lexicon_ingest, ps.LEXICON_INGEST),
     "lexicon_entry_audit": (pj.lexicon_entry_audit, ps.LEXICON_ENTRY_AUDIT),
@@ -83,8 +89,45 @@ def test_step_and_path_distances_outside_ties(spark, data_dir, scale):
     for job, sql in [
         (cj.checkin_step_distances, cs.CHECKIN_STEP_DISTANCES),
         (cj.session_path_distance_report, cs.SESSION_PATH_DISTANCE_REPORT),
+        (cj.session_summary, cs.SESSION_SUMMARY),
     ]:
         got = job(spark, folder).toPandas()
         exp = con.execute(sql).df()
         assert_same(got[~got.session_id.isin(tied)], exp[~exp.session_id.isin(tied)])
         assert len(got) == len(exp)
+
+
+def test_trajectories_hold_every_row_in_order(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    folder = f"{data_dir}/odd"
+    traj = cj.session_trajectories(spark, folder)
+    assert traj.filter(F.size("members") != F.col("n_checkins")).count() == 0
+    total = traj.agg(F.sum("n_checkins")).first()[0]
+    assert total == cj.valid_rows(spark, folder).count()
+    keys = traj.select(F.transform("members", lambda m: F.struct(m["utc_time"], m["checkin_id"])).alias("k"))
+    assert keys.filter(F.col("k") != F.array_sort("k")).count() == 0
+
+
+def test_approximate_reports_within_bounds(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    con = duck(folder)
+    est = cj.approx_distinct_users_per_country(spark, folder).toPandas().set_index("country_code")
+    exact = con.execute(f"SELECT country_code, count(DISTINCT user_id) AS n FROM ({cs.LOCATED_CHECKINS}) GROUP BY 1").df().set_index("country_code")
+    j = exact.join(est)
+    small = j.n < 100
+    assert (j[small].n == j[small].n_users_est).all()
+    assert ((j[~small].n_users_est - j[~small].n).abs() <= 0.05 * j[~small].n).all()
+    freq = tj.approx_frequent_words(spark, folder).toPandas().set_index("word")
+    counts = con.execute(tj.WORD_COUNT_SQL).df().set_index("word")["count"]
+    n = counts.sum()
+    assert set(counts[counts >= 0.001 * n].index) <= set(freq.index)
+    assert (counts.loc[freq.index] >= 0.0005 * n).all()
+
+
+def test_sample_is_about_one_percent_and_distinct(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    s = cj.checkin_sample_by_country(spark, folder).toPandas()
+    n = cj.clean_rows(spark, folder).count()
+    assert abs(len(s) - 0.01 * n) <= 4 * (0.0099 * n) ** 0.5 + 1
+    assert not s.duplicated().any()

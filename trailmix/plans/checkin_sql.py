@@ -251,3 +251,89 @@ SELECT user_id, CAST(gap_session_no AS INTEGER) AS gap_session_no, min(utc_time)
        count(*) AS n_checkins, count(DISTINCT session_id) AS n_given_sessions
 FROM g GROUP BY user_id, gap_session_no
 """
+
+USER_ACTIVITY_SUMMARY = f"""
+WITH u AS (SELECT user_id, count(*) AS n_checkins, count(DISTINCT checkin_id) AS n_distinct_checkins,
+                  count(DISTINCT session_id) AS n_sessions, min(utc_time) AS first_utc, max(utc_time) AS last_utc,
+                  count(DISTINCT country_code) AS n_countries
+           FROM ({LOCATED_CHECKINS}) GROUP BY user_id),
+k AS (SELECT user_id, sum(distance_km) AS total_km FROM ({SESSION_ANCHOR_STATS}) GROUP BY user_id)
+SELECT u.*, coalesce(k.total_km, 0) AS total_km FROM u LEFT JOIN k USING (user_id)
+"""
+
+SESSION_SUMMARY = f"""
+WITH a AS ({SESSION_ANCHOR_STATS}), p AS ({SESSION_PATH_STATS}),
+f AS (SELECT session_id, arg_min(local_time, (utc_time, checkin_id, local_time)) AS first_local,
+             arg_max(local_time, (utc_time, checkin_id, local_time)) AS last_local
+      FROM ({VALID_CHECKINS}) GROUP BY session_id),
+c AS (SELECT session_id, count(DISTINCT country_code) AS n_countries FROM ({LOCATED_CHECKINS}) GROUP BY session_id)
+SELECT a.session_id, a.user_id, a.n_checkins, f.first_local, f.last_local,
+       date_diff('second', a.first_utc, a.last_utc) AS duration_s, a.distance_km AS anchor_km,
+       p.distance_km AS path_km, c.n_countries
+FROM a JOIN p USING (session_id) JOIN f USING (session_id) JOIN c USING (session_id)
+"""
+
+TOP_SESSIONS_PER_COUNTRY = f"""
+WITH a AS (SELECT session_id, count(*) AS n_checkins, sum(km_from_anchor) AS distance_km,
+                  any_value(anchor_lat) AS alat, any_value(anchor_lon) AS alon
+           FROM ({_ANCHORED}) GROUP BY session_id),
+r AS (SELECT c.country_code, a.session_id, a.n_checkins, a.distance_km,
+             row_number() OVER (PARTITION BY c.country_code ORDER BY a.distance_km DESC, a.session_id) AS session_rank
+      FROM a JOIN ({NEAREST_OF_POSITIONS}) n ON a.alat = n.lat AND a.alon = n.lon JOIN cities c ON c.city_id = n.city_id)
+SELECT country_code, CAST(session_rank AS INTEGER) AS session_rank, session_id, n_checkins, distance_km
+FROM r WHERE session_rank <= 3
+"""
+
+CROSS_BORDER_SESSIONS = f"""
+WITH l AS ({LOCATED_CHECKINS}),
+o AS (SELECT session_id, country_code, utc_time, checkin_id,
+             row_number() OVER w AS rn, lag(country_code) OVER w AS prev
+      FROM l WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, checkin_id)),
+e AS (SELECT session_id, list(country_code ORDER BY utc_time, checkin_id) AS countries
+      FROM o WHERE rn = 1 OR prev IS DISTINCT FROM country_code GROUP BY session_id),
+s AS (SELECT session_id, min(user_id) AS user_id, count(*) AS n_checkins, count(DISTINCT country_code) AS n_countries
+      FROM l GROUP BY session_id)
+SELECT s.session_id, s.user_id, s.n_checkins, s.n_countries, e.countries FROM s JOIN e USING (session_id) WHERE s.n_countries >= 2
+"""
+
+CHECKIN_DAILY_ACTIVITY = f"""
+WITH d AS (SELECT country_code, CAST(local_time AS DATE) AS local_date, count(DISTINCT checkin_id) AS n
+           FROM (SELECT DISTINCT * FROM ({LOCATED_CHECKINS})) GROUP BY ALL),
+span AS (SELECT country_code, min(local_date) AS d0, max(local_date) AS d1 FROM d GROUP BY country_code),
+days AS (SELECT country_code, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS local_date FROM span),
+f AS (SELECT days.country_code, days.local_date, coalesce(d.n, 0) AS n_checkins FROM days LEFT JOIN d USING (country_code, local_date))
+SELECT *, sum(n_checkins) OVER (PARTITION BY country_code ORDER BY local_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) / 7.0 AS mean_7d
+FROM f
+"""
+
+USER_RADIUS_OF_GYRATION = f"""
+WITH v AS (SELECT user_id, lat, lon, cos(radians(lat)) * cos(radians(lon)) AS ux,
+                  cos(radians(lat)) * sin(radians(lon)) AS uy, sin(radians(lat)) AS uz FROM ({VALID_CHECKINS})),
+c AS (SELECT user_id, count(*) AS n_checkins, avg(ux) AS mx, avg(uy) AS my, avg(uz) AS mz FROM v GROUP BY user_id),
+c2 AS (SELECT *, sqrt(mx * mx + my * my + mz * mz) AS norm FROM c),
+c3 AS (SELECT *, CASE WHEN norm >= 1e-12 THEN degrees(asin(mz / norm)) END AS clat,
+              CASE WHEN norm >= 1e-12 THEN degrees(atan2(my, mx)) END AS clon0 FROM c2),
+c4 AS (SELECT *, CASE WHEN clon0 <= -180 THEN clon0 + 360 ELSE clon0 END AS clon FROM c3)
+SELECT c4.user_id, any_value(c4.n_checkins) AS n_checkins, any_value(clat) AS centre_lat, any_value(clon) AS centre_lon,
+       CASE WHEN any_value(norm) >= 1e-12
+            THEN sqrt(avg(pow({HAVERSINE.format(lat1="v.lat", lon1="v.lon", lat2="c4.clat", lon2="c4.clon")}, 2))) END AS radius_km
+FROM c4 JOIN v USING (user_id) GROUP BY c4.user_id
+"""
+
+CHECKIN_DUPLICATES_REPORT = """
+WITH v AS (SELECT checkin_id, user_id, session_id, utc_time, tz_offset_min, lat, lon, category, subcategory, count(*) AS n
+           FROM checkins GROUP BY ALL),
+p AS (SELECT checkin_id, sum(n) AS n_rows, count(*) AS n_versions,
+             list_sort(list_filter([
+               CASE WHEN count(DISTINCT category) + max(CASE WHEN category IS NULL THEN 1 ELSE 0 END) > 1 THEN 'category' END,
+               CASE WHEN count(DISTINCT lat) + max(CASE WHEN lat IS NULL THEN 1 ELSE 0 END) > 1 THEN 'lat' END,
+               CASE WHEN count(DISTINCT lon) + max(CASE WHEN lon IS NULL THEN 1 ELSE 0 END) > 1 THEN 'lon' END,
+               CASE WHEN count(DISTINCT session_id) + max(CASE WHEN session_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'session_id' END,
+               CASE WHEN count(DISTINCT subcategory) + max(CASE WHEN subcategory IS NULL THEN 1 ELSE 0 END) > 1 THEN 'subcategory' END,
+               CASE WHEN count(DISTINCT tz_offset_min) + max(CASE WHEN tz_offset_min IS NULL THEN 1 ELSE 0 END) > 1 THEN 'tz_offset_min' END,
+               CASE WHEN count(DISTINCT user_id) + max(CASE WHEN user_id IS NULL THEN 1 ELSE 0 END) > 1 THEN 'user_id' END,
+               CASE WHEN count(DISTINCT utc_time) + max(CASE WHEN utc_time IS NULL THEN 1 ELSE 0 END) > 1 THEN 'utc_time' END
+             ], lambda x: x IS NOT NULL)) AS differing_columns
+      FROM v GROUP BY checkin_id)
+SELECT checkin_id, n_rows, n_versions, n_versions > 1 AS conflicting, differing_columns FROM p WHERE n_rows > 1
+"""
