@@ -46,6 +46,8 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
