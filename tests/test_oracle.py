@@ -73,28 +73,17 @@ def test_job_matches_reference_sql(spark, data_dir, scale, name):
     assert_same(got, expected)
 
 
-# Rows tied on (utc_time, checkin_id) may be visited in either order, which
-# changes consecutive-step results; those sessions are compared separately.
-TIED_SESSIONS = f"""
-SELECT DISTINCT session_id FROM ({cs.VALID_CHECKINS})
-GROUP BY session_id, utc_time, checkin_id HAVING count(DISTINCT (lat, lon)) > 1
-"""
-
-
 @pytest.mark.parametrize("scale", ["odd", "sf0.001"])
-def test_step_and_path_distances_outside_ties(spark, data_dir, scale):
+def test_step_and_path_distances(spark, data_dir, scale):
+    """Rows tied on (utc_time, checkin_id) are visited in position order."""
     folder = f"{data_dir}/{scale}"
     con = duck(folder)
-    tied = set(con.execute(TIED_SESSIONS).df().session_id)
     for job, sql in [
         (cj.checkin_step_distances, cs.CHECKIN_STEP_DISTANCES),
         (cj.session_path_distance_report, cs.SESSION_PATH_DISTANCE_REPORT),
         (cj.session_summary, cs.SESSION_SUMMARY),
     ]:
-        got = job(spark, folder).toPandas()
-        exp = con.execute(sql).df()
-        assert_same(got[~got.session_id.isin(tied)], exp[~exp.session_id.isin(tied)])
-        assert len(got) == len(exp)
+        assert_same(job(spark, folder).toPandas(), con.execute(sql).df())
 
 
 def test_trajectories_hold_every_row_in_order(spark, data_dir):

@@ -78,7 +78,9 @@ def session_geometry(
     out = out.withColumn("km_from_anchor", haversine_km("_glat", "_glon", "anchor_lat", "anchor_lon", radius))
     cols = [*base, "anchor_lat", "anchor_lon", "km_from_anchor"]
     if path:
-        w = Window.partitionBy("session_id", "_chunk").orderBy("utc_time", "checkin_id")
+        # Rows tied on (utc_time, checkin_id) are taken in position order, the
+        # same order as the piece summaries' structs, so results are reproducible.
+        w = Window.partitionBy("session_id", "_chunk").orderBy("utc_time", "checkin_id", "_glat", "_glon")
         prev = F.lag(_point()).over(w)
         out = out.withColumn("_prev", F.coalesce(prev, F.col("_prev_last")))
         out = out.withColumn("step_km", haversine_km("_prev.lat", "_prev.lon", "_glat", "_glon", radius))

@@ -134,7 +134,7 @@ _STEPPED = f"""
 SELECT *, {HAVERSINE.format(lat1="plat", lon1="plon", lat2="lat", lon2="lon")} AS step_km,
        date_diff('second', pt, utc_time) AS step_s
 FROM (SELECT *, lag(lat) OVER w AS plat, lag(lon) OVER w AS plon, lag(utc_time) OVER w AS pt
-      FROM ({VALID_CHECKINS}) WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, checkin_id))
+      FROM ({VALID_CHECKINS}) WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, checkin_id, lat, lon))
 """
 
 CHECKIN_STEP_DISTANCES = f"SELECT checkin_id, session_id, utc_time, step_km, step_s FROM ({_STEPPED})"
