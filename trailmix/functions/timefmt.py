@@ -29,18 +29,16 @@ def _col(c: Column | str) -> Column:
 def parse_checkin_time(text) -> Column:
     """Strictly parse ``y-M-d H:m:s`` into TIMESTAMP_NTZ; null for anything else.
 
-    One pattern match guards the shape, one split yields the six numbers.
-    Calendar validity (month 13, 30 February, hour 24, second 60) is checked
-    explicitly, so the result does not depend on ANSI mode or the time zone.
+    One pattern match guards the shape. The text is then parsed as an instant
+    with an explicit ``+0000`` offset (the strict parser rejects month 13,
+    30 February, hour 24 and second 60 by returning null), and its epoch
+    seconds become a wall-clock value, so neither the session time zone nor
+    its daylight-saving gaps can shift the result.
     """
     s = _col(text)
-    parts = F.split(s, "[- :]")
-    # try_ forms: these run only behind the shape check, but must not raise
-    # under ANSI mode whatever order the optimizer evaluates predicates in.
-    y, mo, d, h, mi, se = [F.try_element_at(parts, F.lit(i)).try_cast("int") for i in range(1, 7)]
-    in_range = (h <= 23) & (mi <= 59) & (se <= 59)
-    ts = F.try_make_timestamp_ntz(y, mo, d, h, mi, se)
-    return F.when(s.rlike(CHECKIN_TIME_PATTERN) & in_range, ts)
+    instant = F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit("yyyy-M-d H:m:s Z"))
+    wall = F.timestamp_add("SECOND", F.unix_seconds(instant), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.when(s.rlike(CHECKIN_TIME_PATTERN), wall)
 
 
 def add_minutes(ts, minutes) -> Column:

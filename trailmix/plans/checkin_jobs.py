@@ -273,8 +273,10 @@ def longest_sessions_export(
     """Write every row of the top sessions by anchor distance as TSV, with local
     times as text, ordered by rank, then time, then id; returns those rows."""
     rows = valid_rows(spark, folder)
-    top = ss.top_k(ss.session_stats(rows, path=False), "anchor_km", k, min_km).select("session_id", "session_rank")
-    # ``top`` holds at most ``k`` rows, so broadcasting it is bounded.
+    ranked = ss.top_k(ss.session_stats(rows, path=False), "anchor_km", k, min_km).select("session_id", "session_rank")
+    # The ranking holds at most ``k`` rows: it is computed once, and the small
+    # list is broadcast to pick the sessions' rows.
+    top = spark.createDataFrame(ranked.collect(), ranked.schema)
     picked = rows.join(F.broadcast(top), on="session_id", how="inner")
     out = picked.orderBy("session_rank", "utc_time", "checkin_id").select(
         "checkin_id",

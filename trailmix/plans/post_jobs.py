@@ -26,9 +26,15 @@ def posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "posts")
 
 
-def distinct_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per post_id; repeated deliveries of a post are identical copies."""
-    return posts(spark, folder).dropDuplicates(["post_id"])
+def distinct_posts(spark: SparkSession, folder: str, cols: list[str] | None = None) -> DataFrame:
+    """One row per post_id, keeping ``cols`` (all columns by default).
+
+    Repeated deliveries of a post are identical copies, so a plain distinct
+    over the needed columns collapses them; it runs as a hash aggregate with
+    map-side combining, where keeping "any copy" per id would sort every post.
+    """
+    p = posts(spark, folder)
+    return (p.select(*cols) if cols else p).distinct()
 
 
 def lexicon(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +51,7 @@ def scored_kept_posts(spark: SparkSession, folder: str, once: bool = False) -> D
     post_id once instead of every delivery."""
     p = posts(spark, folder)
     if once:
-        p = p.dropDuplicates(["post_id"])
+        p = p.select("post_id", "epoch_ms", "utc_offset_s", "country", "place_type", "place_name", "lang", "text").distinct()
     kept = se.with_tokens(se.kept_posts(p))
     return _weekday_cols(se.with_polarity(kept, lexicon(spark, folder)))
 
@@ -91,18 +97,18 @@ def us_city_english_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every post's text as lower-case a-z words."""
-    return se.with_tokens(distinct_posts(spark, folder)).select("post_id", "tokens", "n_tokens")
+    return se.with_tokens(distinct_posts(spark, folder, ["post_id", "text"])).select("post_id", "tokens", "n_tokens")
 
 
 def post_polarity(spark: SparkSession, folder: str) -> DataFrame:
     """Positive and negative word hits of every post and the sign of their difference."""
-    scored = se.with_polarity(se.with_tokens(distinct_posts(spark, folder)), lexicon(spark, folder))
+    scored = se.with_polarity(se.with_tokens(distinct_posts(spark, folder, ["post_id", "text"])), lexicon(spark, folder))
     return scored.select("post_id", "n_pos", "n_neg", "polarity")
 
 
 def post_local_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """Local weekday, weekday name, date and hour of every post."""
-    p = distinct_posts(spark, folder)
+    p = distinct_posts(spark, folder, ["post_id", "epoch_ms", "utc_offset_s"])
     local = tf.local_epoch_ms("epoch_ms", "utc_offset_s")
     wd = tf.weekday_of_epoch(local)
     return p.select(
@@ -186,8 +192,8 @@ def city_daily_sentiment_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def _kept_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """(post_id, place_name, word) for every token of every kept post, once per post."""
-    kept = se.with_tokens(se.kept_posts(posts(spark, folder)).dropDuplicates(["post_id"]))
-    return kept.select("post_id", "place_name", F.explode("tokens").alias("word"))
+    kept = se.kept_posts(posts(spark, folder)).select("post_id", "place_name", "text").distinct()
+    return se.with_tokens(kept).select("post_id", "place_name", F.explode("tokens").alias("word"))
 
 
 def post_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,30 +120,38 @@ class UnsafeFieldError(ValueError):
     """A field holds a tab or a line break and cannot be written as unquoted TSV."""
 
 
-def assert_tsv_safe(df: DataFrame) -> None:
-    """Raise if any string field holds a tab, CR or LF (one distributed pass)."""
-    str_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    if not str_cols:
-        return
-    bad = F.lit(False)
-    for c in str_cols:
-        bad = bad | F.coalesce(F.col(c).rlike("[\t\r\n]"), F.lit(False))
-    hit = df.filter(bad).select(*str_cols).limit(1).collect()
-    if hit:
-        raise UnsafeFieldError(f"field holds a tab or line break: {hit[0].asDict()}")
+_UNSAFE_MARK = "unsafe TSV field"
+
+
+def _guarded(df: DataFrame) -> DataFrame:
+    """The same rows, failing the job at the first string field holding a tab,
+    CR or LF, so the check costs no extra pass over the data."""
+    cols = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.StringType):
+            msg = F.concat(F.lit(f"{_UNSAFE_MARK} in column {f.name}: "), F.substring(c, 1, 80))
+            c = F.when(c.rlike("[\t\r\n]"), F.raise_error(msg).cast("string")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def write_tsv(df: DataFrame, path: str, header: list[str] | None = None, single_file: bool = True) -> None:
     """Write ``df`` as tab-separated text with a header line, replacing earlier output.
 
     ``header`` renames the columns in the header line. Nulls are written empty.
-    ``single_file`` gathers the rows into one part file, for small reports whose
-    row order matters; the rows must already be sorted.
+    A field holding a tab or a line break fails the write with
+    ``UnsafeFieldError``. ``single_file`` gathers the rows into one part file,
+    for small reports whose row order matters; the rows must already be sorted.
     """
-    assert_tsv_safe(df)
-    out = df
+    out = _guarded(df)
     if header is not None:
         out = out.toDF(*header)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**_WRITE_OPTIONS).option("header", "true").csv(path)
+    try:
+        out.write.mode("overwrite").options(**_WRITE_OPTIONS).option("header", "true").csv(path)
+    except Exception as err:
+        if _UNSAFE_MARK in str(err):
+            raise UnsafeFieldError(str(err).split(_UNSAFE_MARK, 1)[1].split("\n", 1)[0].strip()) from None
+        raise
