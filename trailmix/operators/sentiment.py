@@ -56,7 +56,7 @@ def with_tokens(posts: DataFrame, text: str = "text", drop_last: bool = False) -
     return posts.withColumn("tokens", letter_tokens(text, drop_last)).withColumn("n_tokens", F.size("tokens").cast("int"))
 
 
-def _word_sets(lexicon: DataFrame, limit: int) -> tuple[list[str], list[str]] | None:
+def word_sets(lexicon: DataFrame, limit: int) -> tuple[list[str], list[str]] | None:
     """The matchable positive and negative entries, if there are at most ``limit``.
 
     The lists are fixed-size dimension data; their size is checked before they
@@ -90,7 +90,7 @@ def with_polarity(
     hash set and nothing is shuffled. Larger lists are joined on the token and
     summed per ``key``; rows sharing ``key`` must carry the same tokens.
     """
-    sets = _word_sets(lexicon, set_limit)
+    sets = word_sets(lexicon, set_limit)
     if sets is not None:
         pos, neg = sets
         out = posts.withColumn("n_pos", _count_in(F.col(tokens), pos)).withColumn("n_neg", _count_in(F.col(tokens), neg))
