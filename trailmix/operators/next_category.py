@@ -24,6 +24,7 @@ reaches one task whole.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -132,17 +133,22 @@ class NextCategoryModel:
         )
 
 
-def fit(steps: DataFrame, smoothing: float = DEFAULT_SMOOTHING) -> NextCategoryModel:
+def fit(steps: DataFrame, smoothing: float = DEFAULT_SMOOTHING, keep: Callable[[DataFrame, str], DataFrame] | None = None) -> NextCategoryModel:
     """Count the steps into a model.
 
-    The prior is one category and its share of all steps, read back as a single
-    aggregate row.
+    ``keep(df, name)``, if given, stores each count table (for example as a
+    written table read back) before it is used, so the steps are aggregated
+    once however often the model is queried. The prior is one category and its
+    share of all steps, read back as a single aggregate row.
     """
     counts = steps.groupBy("from_category", "to_category").agg(F.count(F.lit(1)).alias("n_steps"))
     total = F.sum("n_steps").over(Window.partitionBy("from_category"))
     global_probs = counts.withColumn("p_global", F.col("n_steps") / total)
     user_counts = steps.groupBy("user_id", "from_category", "to_category").agg(F.count(F.lit(1)).alias("n_user"))
-    per_to = counts.groupBy("to_category").agg(F.sum("n_steps").alias("n"))
+    if keep is not None:
+        global_probs = keep(global_probs, "global_probs")
+        user_counts = keep(user_counts, "user_counts")
+    per_to = global_probs.groupBy("to_category").agg(F.sum("n_steps").alias("n"))
     top = per_to.agg(
         F.min(F.struct((-F.col("n")).alias("_s"), F.col("to_category").alias("_c"))).alias("_b"), F.sum("n").alias("_all")
     ).first()

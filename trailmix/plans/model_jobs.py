@@ -18,8 +18,22 @@ from pyspark.sql import functions as F
 from trailmix.operators import next_category as nc
 from trailmix.operators import polarity_model as pm
 from trailmix.operators import sentiment as se
-from trailmix.plans.checkin_jobs import clean_rows
+from trailmix.plans.checkin_jobs import valid_rows
 from trailmix.plans.post_jobs import lexicon, posts
+from trailmix.session import work_path
+
+
+def _keeper(spark: SparkSession, job: str):
+    """``keep(df, name)``: write ``df`` as a table under the work folder and read
+    it back. Inputs used by several branches are then computed once, and a
+    lost executor never forces the chain before them to be recomputed."""
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        path = work_path(spark, "tables", job, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return keep
 
 
 def _accuracy(df: DataFrame, method: str, correct: F.Column) -> DataFrame:
@@ -37,13 +51,25 @@ def _accuracy(df: DataFrame, method: str, correct: F.Column) -> DataFrame:
 # --- next venue category ----------------------------------------------------
 
 
+def _visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid check-ins reduced to the columns the model uses, once each.
+
+    Versions of a check-in that differ only in other columns (such as the
+    position) are one visit here; deduplicating on these columns is the only
+    shuffle before the sequence step.
+    """
+    return valid_rows(spark, folder).select("session_id", "user_id", "utc_time", "checkin_id", "category").distinct()
+
+
 def next_category_model(spark: SparkSession, folder: str, smoothing: float = nc.DEFAULT_SMOOTHING) -> DataFrame:
     """For every session: its last check-in and the predicted next category,
     with the model's probability for it and the basis of the guess (the
     user's own steps, the global steps, or the prior)."""
-    rows = clean_rows(spark, folder)
-    model = nc.fit(nc.category_steps(rows), smoothing)
-    ends = nc.session_ends(rows)
+    keep = _keeper(spark, "next_category_model")
+    rows = _visits(spark, folder)
+    steps = keep(nc.category_steps(rows), "steps")
+    ends = keep(nc.session_ends(rows), "session_ends")
+    model = nc.fit(steps, smoothing, keep)
     preds = model.predict(ends.select("user_id", F.col("last_category").alias("from_category")))
     return nc.join_null_safe(ends, preds.withColumnRenamed("from_category", "last_category"), ["user_id", "last_category"], how="left")
 
@@ -52,9 +78,10 @@ def next_category_holdout_accuracy(spark: SparkSession, folder: str, smoothing:
     """Share of held-out steps whose next category is guessed right by the
     personalised model, by the global Markov model alone, and by always
     guessing the most common category."""
-    steps = nc.category_steps(clean_rows(spark, folder))
-    train, test = nc.holdout_split(steps)
-    model = nc.fit(train, smoothing)
+    keep = _keeper(spark, "next_category_holdout")
+    rows = _visits(spark, folder)
+    train, test = nc.holdout_split(keep(nc.category_steps(rows), "steps"))
+    model = nc.fit(train, smoothing, keep)
     out = None
     for method, personal in (("user_markov", True), ("global_markov", False)):
         preds = model.predict(test, personal=personal)
@@ -68,13 +95,15 @@ def next_category_holdout_accuracy(spark: SparkSession, folder: str, smoothing:
 # --- post polarity ------------------------------------------------------------
 
 
-def _scored_english_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct English posts with tokens, word-list hits, polarity and the
-    tokens left after removing word-list entries (``words``)."""
+def _scored_english_posts(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Distinct English posts with word-list hits, polarity and the tokens left
+    after removing word-list entries (``words``), written once: training and
+    prediction both read this table."""
     p = posts(spark, folder).filter(F.col("lang") == F.lit(se.ENGLISH)).select("post_id", "text").distinct()
     lex = lexicon(spark, folder)
-    scored = se.with_polarity(se.with_tokens(p), lex)
-    return pm.without_entries(scored, lex)
+    scored = pm.without_entries(se.with_polarity(se.with_tokens(p), lex), lex)
+    cols = ["post_id", "n_tokens", "n_pos", "n_neg", "polarity", "words"]
+    return _keeper(spark, job)(scored.select(*cols), "scored_posts")
 
 
 def post_polarity_classifier(
@@ -82,7 +111,7 @@ def post_polarity_classifier(
 ) -> DataFrame:
     """Predicted polarity of every English post with no word-list hit:
     ``post_id, n_tokens, predicted_polarity, p_positive``."""
-    scored = _scored_english_posts(spark, folder)
+    scored = _scored_english_posts(spark, folder, "post_polarity_classifier")
     train = pm.labelled(scored)
     if train.select("label").distinct().count() < 2:
         raise ValueError("the word lists label posts of only one polarity; nothing to learn from")
@@ -97,7 +126,8 @@ def post_polarity_holdout_accuracy(
     """Accuracy on held-out labelled posts, with word-list entries removed from
     their words as in the missed posts, next to always guessing the most
     common training label."""
-    labelled = pm.labelled(_scored_english_posts(spark, folder)).select("post_id", "words", "label")
+    scored = _scored_english_posts(spark, folder, "post_polarity_holdout")
+    labelled = pm.labelled(scored).select("post_id", "words", "label")
     train, test = pm.holdout_split(labelled)
     model = pm.fit(train, num_features, smoothing)
     judged = pm.predict(model, test, num_features)
