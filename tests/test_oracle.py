@@ -36,6 +36,7 @@ PAIRS = {
     "user_home_city": (cj.user_home_city, cs.USER_HOME_CITY),
     "category_transitions": (cj.category_transitions, cs.CATEGORY_TRANSITIONS),
     "city_transitions": (cj.city_transitions, cs.CITY_TRANSITIONS),
+    "session_dwell_times": (cj.session_dwell_times, cs.SESSION_DWELL_TIMES),
     "sessions_by_time_gap": (cj.sessions_by_time_gap, cs.SESSIONS_BY_TIME_GAP),
     "user_activity_summary": (cj.user_activity_summary, cs.USER_ACTIVITY_SUMMARY),
     "top_sessions_per_country": (cj.top_sessions_per_country, cs.TOP_SESSIONS_PER_COUNTRY),

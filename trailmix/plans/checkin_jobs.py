@@ -438,6 +438,32 @@ def category_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("probability", F.col("n_transitions") / total)
 
 
+def session_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Time spent at each venue category per session: every check-in's gap to
+    the next check-in of its session, summed per ``(session_id, category)``.
+
+    ``n_checkins`` counts the category's rows, ``n_timed`` those followed by
+    another check-in (a session's last row has no known end); the seconds are
+    summed and averaged over the timed rows only.
+    """
+    rows = clean_rows(spark, folder)
+    prev = with_previous(rows, "session_id", ["utc_time", "checkin_id", "category"], ["category", "utc_time"])
+    gap = ntz_epoch_seconds("utc_time") - ntz_epoch_seconds("_prev.utc_time")
+    timed = prev.filter(F.col("_prev").isNotNull()).groupBy("session_id", F.col("_prev.category").alias("_pc")).agg(
+        F.count(F.lit(1)).alias("n_timed"), F.sum(gap).alias("dwell_seconds")
+    )
+    counts = rows.groupBy("session_id", "category").agg(F.count(F.lit(1)).alias("n_checkins"))
+    cond = (counts["session_id"] == timed["session_id"]) & counts["category"].eqNullSafe(timed["_pc"])
+    return counts.join(timed, on=cond, how="left").select(
+        counts["session_id"],
+        "category",
+        "n_checkins",
+        F.coalesce("n_timed", F.lit(0)).alias("n_timed"),
+        "dwell_seconds",
+        (F.col("dwell_seconds") / F.col("n_timed")).alias("mean_dwell_seconds"),
+    )
+
+
 def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination counts of moves between nearest cities within sessions."""
     loc = located(clean_rows(spark, folder), spark, folder)

@@ -213,6 +213,16 @@ c AS (SELECT from_category, to_category, count(*) AS n_transitions FROM t WHERE
 SELECT *, n_transitions / sum(n_transitions) OVER (PARTITION BY from_category) AS probability FROM c
 """
 
+SESSION_DWELL_TIMES = f"""
+WITH t AS (SELECT session_id, category,
+                  date_diff('second', utc_time, lead(utc_time) OVER w) AS gap
+           FROM (SELECT DISTINCT * FROM ({VALID_CHECKINS}))
+           WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, checkin_id, category NULLS FIRST))
+SELECT session_id, category, count(*) AS n_checkins, count(gap) AS n_timed,
+       sum(gap) AS dwell_seconds, sum(gap) / count(gap) AS mean_dwell_seconds
+FROM t GROUP BY ALL
+"""
+
 CITY_TRANSITIONS = f"""
 WITH l AS (SELECT DISTINCT * FROM ({LOCATED_CHECKINS})),
 t AS (SELECT lag(city_id) OVER w AS from_city_id, city_id AS to_city_id,
