@@ -25,8 +25,8 @@ def normalise(df: pd.DataFrame) -> pd.DataFrame:
             df[c] = pd.to_datetime(col).astype(str)
         elif col.dtype.kind == "f":
             df[c] = col.round(6)
-        elif col.dtype == object and kind not in ("str", ""):
-            df[c] = col.map(lambda v: tuple(v) if v is not None and not isinstance(v, str) else v)
+        elif col.dtype == object and kind not in ("str", "bool", ""):
+            df[c] = col.map(lambda v: tuple(v) if v is not None and not isinstance(v, (str, bool)) else v)
     df = df.astype(object).where(df.notna(), None)
     return df.sort_values(list(df.columns), key=lambda s: s.map(repr)).reset_index(drop=True)
 

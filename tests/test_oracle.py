@@ -59,6 +59,7 @@ PAIRS = {
     "post_word_frequencies": (pj.post_word_frequencies, ps.POST_WORD_FREQUENCIES),
     "lexicon_word_hits": (pj.lexicon_word_hits, ps.LEXICON_WORD_HITS),
     "top_words_per_city": (pj.top_words_per_city, ps.TOP_WORDS_PER_CITY),
+    "post_geo_nearest_city": (pj.post_geo_nearest_city, ps.POST_GEO_NEAREST_CITY),
     "word_count": (tj.word_count, tj.WORD_COUNT_SQL),
     "top_words": (tj.top_words, tj.TOP_WORDS_SQL),
 }

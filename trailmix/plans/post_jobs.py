@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmix.functions import timefmt as tf
+from trailmix.functions.geo import valid_position
 from trailmix.functions.text import city_label, state_label
 from trailmix.operators import sentiment as se
+from trailmix.operators.nearest import nearest_city
 from trailmix.session import work_path
 from trailmix.sources.schemas import POST_COLUMNS
 from trailmix.sources.tables import read_table
@@ -232,3 +234,34 @@ def approx_distinct_words_per_city(spark: SparkSession, folder: str, lg_k: int =
     return n_posts.join(words, on="place_name", how="left").select(
         "place_name", "n_posts", F.coalesce("n_words_est", F.lit(0)).cast("long").alias("n_words_est")
     )
+
+
+def post_geo_nearest_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Every post with a shared, in-range position and the gazetteer city
+    nearest to it, next to the place the post is tagged with.
+
+    ``name_matches`` compares the tag's city part (up to the first comma) with
+    the nearest city's name, ``country_matches`` the tag's country code with the
+    city's; both are null when a side is missing. Tags and positions disagree
+    where a place is a region, a namesake in another state or a point far from
+    any listed city.
+    """
+    cols = ["post_id", "place_name", "place_type", "country_code", "lat", "lon"]
+    p = posts(spark, folder).filter(valid_position("lat", "lon")).select(*cols).distinct()
+    p = p.withColumnRenamed("country_code", "post_country_code")
+    located = nearest_city(p, read_table(spark, folder, "cities"))
+    return located.select(
+        "post_id",
+        "place_name",
+        "place_type",
+        "post_country_code",
+        "lat",
+        "lon",
+        "city_id",
+        "city_name",
+        F.col("country_code").alias("city_country_code"),
+        "dist_km",
+        (city_label("place_name") == F.col("city_name")).alias("name_matches"),
+        (F.col("post_country_code") == F.col("country_code")).alias("country_matches"),
+    )
+

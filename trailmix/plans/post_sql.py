@@ -3,6 +3,8 @@ registered as views under their own names (``posts``, ``positive_words``,
 ``negative_words``). Tokens are runs of ASCII letters, lower-cased, which is the
 same as folding A-Z and taking runs of a-z."""
 
+from trailmix.plans.checkin_sql import HAVERSINE
+
 LEXICON_INGEST = """
 SELECT word, bool_or(p) AS is_pos, bool_or(n) AS is_neg FROM (
   SELECT word, true AS p, false AS n FROM positive_words WHERE word <> '' AND NOT starts_with(word, ';')
@@ -121,3 +123,24 @@ SELECT list, word, n_lines, regexp_full_match(word, '[a-z]+') AS matchable,
        count(*) OVER (PARTITION BY word) > 1 AS on_both
 FROM per
 """
+
+# Posts with a shared, in-range position and their nearest valid city (brute
+# force over every city; ties within 1e-9 relative go to the lowest city_id).
+POST_GEO_NEAREST_CITY = f"""
+WITH p AS (SELECT DISTINCT post_id, place_name, place_type, country_code, lat, lon FROM posts
+           WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+vc AS (SELECT * FROM cities WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pos AS (SELECT DISTINCT lat, lon FROM p),
+pairs AS (SELECT p.lat, p.lon, c.city_id, {HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="c.lat", lon2="c.lon")} AS d
+           FROM pos p CROSS JOIN vc c),
+best AS (SELECT lat, lon, min(d) AS dmin FROM pairs GROUP BY lat, lon),
+n AS (SELECT p.lat, p.lon, min(p.city_id) AS city_id FROM pairs p JOIN best b ON p.lat = b.lat AND p.lon = b.lon
+      WHERE p.d <= b.dmin * (1 + 1e-9) GROUP BY p.lat, p.lon)
+SELECT p.post_id, p.place_name, p.place_type, p.country_code AS post_country_code, p.lat, p.lon,
+       c.city_id, c.name AS city_name, c.country_code AS city_country_code,
+       {HAVERSINE.format(lat1="p.lat", lon1="p.lon", lat2="c.lat", lon2="c.lon")} AS dist_km,
+       split_part(p.place_name, ',', 1) = c.name AS name_matches,
+       p.country_code = c.country_code AS country_matches
+FROM p JOIN n ON p.lat = n.lat AND p.lon = n.lon JOIN cities c ON c.city_id = n.city_id
+"""
+
