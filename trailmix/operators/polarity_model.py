@@ -74,7 +74,8 @@ def predict(model: NaiveBayesModel, posts: DataFrame, num_features: int = DEFAUL
     """Adds ``predicted_polarity`` (1 or -1) and ``p_positive``; drops the
     feature columns."""
     out = model.transform(featurize(posts, num_features))
-    p_pos = vector_to_array("probability")[1]
+    # Null when training saw only negative labels (a one-class model).
+    p_pos = F.try_element_at(vector_to_array("probability"), F.lit(2))
     return out.withColumn("p_positive", p_pos).withColumn(
         "predicted_polarity", F.when(F.col("prediction") > 0.5, F.lit(1)).otherwise(F.lit(-1))
     ).drop("features", "rawPrediction", "probability", "prediction")
