@@ -111,20 +111,32 @@ def checkin_city_assignment(spark: SparkSession, folder: str) -> DataFrame:
 
 def checkin_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct users, check-ins and sessions, and distinct countries and city
-    names among the nearest cities, in one row."""
-    loc = located(valid_rows(spark, folder), spark, folder)
-    return loc.agg(
+    names among the nearest cities, in one row.
+
+    A row's nearest city depends only on its position, so the place counts are
+    taken over the distinct positions (venues repeat, so there are far fewer)
+    and the id counts over the rows without any city lookup. The two one-row
+    results meet through a union and a final aggregate.
+    """
+    rows = valid_rows(spark, folder).select("user_id", "checkin_id", "session_id", "lat", "lon")
+    ids = rows.agg(
         F.count_distinct("user_id").alias("n_users"),
         F.count_distinct("checkin_id").alias("n_checkins"),
         F.count_distinct("session_id").alias("n_sessions"),
+    )
+    places = located(rows.select("lat", "lon").distinct(), spark, folder).agg(
         F.count_distinct("country_code").alias("n_countries"),
         F.count_distinct("city_name").alias("n_city_names"),
     )
+    names = ["n_users", "n_checkins", "n_sessions", "n_countries", "n_city_names"]
+    both = ids.unionByName(places, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in names])
 
 
 def geo_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How many countries, city names and cities the check-ins reach."""
-    loc = located(valid_rows(spark, folder), spark, folder)
+    """How many countries, city names and cities the check-ins reach, counted
+    over the distinct positions (a row's nearest city depends only on them)."""
+    loc = located(valid_rows(spark, folder).select("lat", "lon").distinct(), spark, folder)
     return loc.agg(
         F.count_distinct("country_code").alias("n_countries"),
         F.count_distinct("city_name").alias("n_city_names"),
