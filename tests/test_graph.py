@@ -3,7 +3,7 @@ invented graphs, including isolated nodes, hubs and dangling nodes."""
 
 import numpy as np
 
-from trailmix.operators.graph import connected_components, pagerank
+from trailmix.operators.graph import connected_components, link_components, pagerank
 
 
 def _union_find(pairs):
@@ -44,6 +44,26 @@ def test_components_match_union_find(spark):
     assert got == _union_find(pairs)
 
 
+def test_long_path_is_one_component_in_few_rounds(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+
+    rounds = []
+    plain = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda self, *a, **k: rounds.append(1) or plain(self, *a, **k))
+    order = np.random.default_rng(3).permutation(1000)
+    pairs = [(int(a), int(b)) for a, b in zip(order, order[1:])]
+    got = link_components(spark.createDataFrame(pairs, "a long, b long"), "a", "b").collect()
+    assert len(got) == 1000 and {r.component for r in got} == {0}
+    assert len(rounds) < 20
+
+
+def test_links_may_be_empty_null_or_repeated(spark):
+    rows = [(1, 1), (None, 2), (3, None), (5, 4), (4, 5), (5, 4)]
+    got = link_components(spark.createDataFrame(rows, "a long, b long"), "a", "b")
+    assert sorted(map(tuple, got.collect())) == [(4, 4), (5, 4)]
+    assert link_components(spark.createDataFrame([], "a long, b long"), "a", "b").collect() == []
+
+
 def test_pagerank_matches_power_iteration(spark):
     rng = np.random.default_rng(11)
     n = 40

@@ -1,11 +1,9 @@
 """Graph algorithms as iterated DataFrame joins and aggregates.
 
-Neither algorithm materialises all pairs of a group: links through a shared
-group are kept as (node, group) memberships, a bipartite graph whose size is
-the number of memberships, however large a group is. Each iteration's result
-is checkpointed to the session's checkpoint folder (every round by default),
-which keeps both the query plan and the lineage short; a lost executor then
-costs at most one round.
+Neither algorithm materialises all pairs of a group: members of a shared group
+are linked to its least member only. Each iteration's result is checkpointed
+to the session's checkpoint folder, which keeps both the query plan and the
+lineage short; a lost executor then costs at most one round.
 """
 
 from __future__ import annotations
@@ -14,37 +12,54 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    memberships: DataFrame,
-    node: str,
-    groups: list[str],
-    max_rounds: int = 200,
-    checkpoint_every: int = 1,
-) -> DataFrame:
-    """``node, component``: nodes sharing any group are connected, directly or
-    through others; ``component`` is the smallest node id of its component.
+def link_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node of an undirected link table;
+    ``component`` is the smallest node reachable from it.
 
-    Min-label propagation: every round each group takes the least label of its
-    members and each node the least label of its groups, so labels never grow
-    and spread two hops per round.
+    Alternating large-star and small-star steps: each step re-points links at
+    the least neighbour, so chains shrink by a factor per round and the rounds
+    grow with the logarithm of the longest chain. It stops only when a round
+    changes no link. Links with a null end and self-links are ignored.
     """
     from trailmix.session import work_dir
 
-    work_dir(memberships.sparkSession)
-    gkey = F.struct(*[F.col(g) for g in groups]).alias("_g")
-    edges = memberships.select(F.col(node).alias("_n"), gkey).distinct().cache()
-    labels = edges.select("_n").distinct().withColumn("_label", F.col("_n"))
-    for i in range(max_rounds):
-        per_group = edges.join(labels, "_n").groupBy("_g").agg(F.min("_label").alias("_gl"))
-        new = edges.join(per_group, "_g").groupBy("_n").agg(F.min("_gl").alias("_label"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.join(labels.withColumnRenamed("_label", "_old"), "_n").filter(F.col("_label") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
+    work_dir(links.sparkSession)
+    u, v = F.col("_u"), F.col("_v")
+    ends = links.select(F.col(a).alias("_a"), F.col(b).alias("_b")).filter(F.col("_a") != F.col("_b"))
+    edges = ends.select(F.greatest("_a", "_b").alias("_u"), F.least("_a", "_b").alias("_v")).distinct().checkpoint()
+    before = _fingerprint(edges)
+    while before[0]:
+        both = edges.union(edges.select(v, u))
+        low = both.groupBy("_u").agg(F.least(F.min("_v"), u).alias("_m"))
+        large = both.join(low, "_u").filter(v > u).select(v.alias("_u"), F.col("_m").alias("_v")).distinct()
+        low = large.groupBy("_u").agg(F.min("_v").alias("_m"))
+        small = large.join(low, "_u").filter(v != F.col("_m")).select(v.alias("_u"), F.col("_m").alias("_v"))
+        edges = small.union(low.select("_u", "_m")).distinct().checkpoint()
+        after = _fingerprint(edges)
+        if after == before:
             break
-    edges.unpersist()
-    return labels.select(F.col("_n").alias(node), F.col("_label").alias("component"))
+        before = after
+    roots = edges.select(v.alias("node"), v.alias("component")).distinct()
+    return edges.select(u.alias("node"), v.alias("component")).union(roots)
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Row count and an order-free hash of a link table."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("_u", "_v")), F.bit_xor(F.xxhash64("_v", "_u"))).first())
+
+
+def connected_components(memberships: DataFrame, node: str, groups: list[str]) -> DataFrame:
+    """``node, component``: nodes sharing any group are connected, directly or
+    through others; ``component`` is the smallest node id of its component.
+
+    Each group becomes a star around its least member, so a group of any size
+    adds one link per member.
+    """
+    rows = memberships.select(F.col(node).alias("_n"), F.struct(*groups).alias("_g")).distinct()
+    least = rows.groupBy("_g").agg(F.min("_n").alias("_hub"))
+    found = link_components(rows.join(least, "_g"), "_n", "_hub").withColumnRenamed("node", "_n")
+    nodes = rows.select("_n").distinct()
+    return nodes.join(found, "_n", "left").select(F.col("_n").alias(node), F.coalesce("component", "_n").alias("component"))
 
 
 def pagerank(
@@ -95,5 +110,7 @@ def pagerank(
         dangling = stats["dangling"] or 0.0
         if stats["delta"] <= tolerance:
             break
+    else:
+        raise RuntimeError(f"scores still changed by more than {tolerance} after {max_rounds} rounds")
     probs.unpersist()
     return rank.select(F.col("_n").alias("node"), F.col("_r").alias("score"))
