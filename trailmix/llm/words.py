@@ -39,9 +39,10 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8), at
 
 
-def word_slices(texts: pa.Array, gaps: np.ndarray = SPACE) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+def word_slices(texts: pa.Array, gaps: np.ndarray = SPACE, first_bytes: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
     """``(first row, end row, word hashes, offsets of each row's words, byte
-    position of each word in its text)`` for consecutive slices of the rows."""
+    position of each word in its text)`` for consecutive slices of the rows.
+    With ``first_bytes``, words that begin alike have the same hash."""
     if not len(texts):
         return
     data, at = _buffers(texts)
@@ -60,7 +61,8 @@ def word_slices(texts: pa.Array, gaps: np.ndarray = SPACE) -> Iterator[tuple[int
         first[touching] = True
         last[touching - 1] = True
         starts = np.flatnonzero(first)
-        hashes = _hash(buf, starts, np.flatnonzero(last) + 1 - starts)
+        sizes = np.flatnonzero(last) + 1 - starts
+        hashes = _hash(buf, starts, np.minimum(sizes, first_bytes) if first_bytes else sizes)
         own = np.searchsorted(starts, bounds)
         yield row, end, hashes, own, starts - np.repeat(bounds[:-1], np.diff(own))
         row = end
