@@ -76,3 +76,12 @@ def test_columns_and_masks(spark):
     assert [x.clean for x in got] == ["", "x <email>, <phone>", None, None]
     assert [len(x.identifiers) for x in got] == [0, 2, 0, 0]
     assert df.limit(0).collect() == []
+
+
+def test_documents_with_odd_rows(spark, tmp_path):
+    rows = [(1, "ann@example.com and +1 555 555 1234", "x"), (None, None, "x"), (2, "", "x"), (2, "bob at example dot org", "x")]
+    spark.createDataFrame(rows, "doc_id long, text string, spans string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = pii.document_identifiers(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.n_email, r.n_phone, r.spans, r.n_disguised) for r in got) == [
+        ("1", 1, 1, "email:0:15,phone:20:35", 0), ("2", 0, 0, "", 0), ("2", 0, 0, "email:0:22", 1), ("None", 0, 0, "", 0),
+    ]

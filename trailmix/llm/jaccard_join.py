@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trailmix.llm.tables import stored, table
+from trailmix.llm.tables import BLOCKS, added_up, blocks_of, stored, table
 from trailmix.llm.words import shingle_sets, word_slices
 from trailmix.operators.graph import link_components
 
@@ -56,19 +56,10 @@ def shingle_commonness(texts: DataFrame, size: int = 5) -> np.ndarray:
         for _, s in _sets(batches, size):
             total[(s % np.uint64(CELLS)).astype(np.int64)] += 1
         if total.any():
-            blocks = total.reshape(64, -1)
-            yield pa.RecordBatch.from_pydict({"block": np.arange(64), "counts": [b.tobytes() for b in blocks]})
-
-    def add(pdf):
-        return pdf.iloc[:1].assign(counts=[sum(np.frombuffer(b, np.int64) for b in pdf["counts"]).tobytes()])
-
-    parts = texts.mapInArrow(count, "block long, counts binary").withColumn("some", F.spark_partition_id() % 64)
-    parts = parts.groupBy("block", "some").applyInPandas(add, "block long, counts binary, some int")
-    rows = parts.groupBy("block").applyInPandas(add, "block long, counts binary, some int").collect()
-    out = np.zeros((64, CELLS // 64), np.int64)
-    for r in rows:
-        out[r["block"]] = np.frombuffer(r["counts"], np.int64)
-    return out.ravel()
+            yield blocks_of(total)
+
+    out = added_up(texts.mapInArrow(count, BLOCKS), np.int64)
+    return out if len(out) else np.zeros(CELLS, np.int64)
 
 
 def _ranks(cells: np.ndarray) -> np.ndarray:

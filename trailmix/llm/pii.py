@@ -202,9 +202,10 @@ def document_identifiers(spark: SparkSession, folder: str) -> DataFrame:
     spans = F.col("identifiers")
     plain = F.filter(spans, lambda x: ~x["disguised"])
     listed = lambda a: F.array_join(F.transform(a, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    number = lambda kind: F.size(F.filter(plain, lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id",
-        *[F.size(F.filter(plain, lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS],
+        *map(number, KINDS),
         F.sha2(listed(plain), 256).alias("base_sha256"),
         listed(spans).alias("spans"),
         (F.size(spans) - F.size(plain)).cast("long").alias("n_disguised"),

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailmix.session import work_path
 
@@ -17,5 +20,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written under a fresh path of the work folder and read back, so
     that later steps neither repeat its work nor depend on one executor."""
     path = work_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: The schema of an array of counts cut into blocks.
+BLOCKS = "block long, counts binary"
+
+
+def blocks_of(counts: np.ndarray) -> pa.RecordBatch:
+    """A task's counts, cut so that different tasks can add up different parts."""
+    return pa.RecordBatch.from_pydict({"block": np.arange(64), "counts": [b.tobytes() for b in np.array_split(counts.ravel(), 64)]})
+
+
+def added_up(parts: DataFrame, dtype: type) -> np.ndarray:
+    """The sum of equally long arrays that tasks returned by ``blocks_of``; its
+    size is that of one array."""
+
+    def add(pdf):
+        return pdf.iloc[:1].assign(counts=[sum(np.frombuffer(b, dtype) for b in pdf["counts"]).tobytes()])
+
+    some = parts.withColumn("some", F.spark_partition_id() % 64).groupBy("block", "some").applyInPandas(add, BLOCKS + ", some int")
+    rows = some.groupBy("block").applyInPandas(add, BLOCKS + ", some int").collect()
+    return np.concatenate([np.zeros(0, dtype), *[np.frombuffer(r["counts"], dtype) for r in sorted(rows, key=lambda r: r["block"])]])
