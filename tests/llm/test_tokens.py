@@ -6,14 +6,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from trailmix.llm import packing, token_files
-from trailmix.llm.tokens import Encoder, vocabulary
+from trailmix.llm import packing, token_files, tokens
 
 TEXTS = ["", None, "one", "It's  two\n\n lines,\tno?  ", " <|endoftext|> x", "a\x1cb c　 d é", "word " * 3000, "ba ba ba" * 400, "same", "same"]
 
 
 def plain(texts, end):
-    t = Tokenizer.from_file(vocabulary())
+    t = Tokenizer.from_file(tokens.vocabulary())
     t.encode_special_tokens = True
     return [t.encode(x or "", add_special_tokens=False).ids + [end] for x in texts]
 
@@ -28,12 +27,14 @@ def write(spark, folder, texts=TEXTS, ids=None):
     return str(folder)
 
 
-def test_words_encoded_apart_equal_whole_texts(data_dir):
+def test_words_encoded_apart_equal_whole_texts(data_dir, monkeypatch):
     import duckdb
 
     texts = TEXTS + [r[0] for r in duckdb.sql(f"SELECT text FROM '{data_dir}/sf0.001/documents.parquet'").fetchall()]
-    encode = Encoder(open(vocabulary()).read())
-    assert [np.frombuffer(encode(t), "<u4").tolist() + [7] for t in texts] == plain(texts, 7)
+    monkeypatch.setattr(tokens, "REMEMBERED", 20_000)
+    monkeypatch.setattr(tokens, "TOGETHER", 5000)
+    encode = tokens.Encoder(open(tokens.vocabulary()).read())
+    assert [np.frombuffer(ids, "<u4").tolist() + [7] for ids in encode(texts * 2)] == plain(texts, 7) * 2
 
 
 @pytest.mark.parametrize("n", [0, 1, 65536, 150001])

@@ -94,8 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, most: int = L
         encode, part, seen = encoder(description.value), TaskContext.get().partitionId(), [0] * (most + 1)
         for batch in batches:
             rows, size = [], 0
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encode(text.as_py()) + end
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1)), strict=True):
+                ids += end
                 for at in range(0, len(ids), 4 * most):
                     piece = ids[at : at + 4 * most]
                     length = len(piece) // 4

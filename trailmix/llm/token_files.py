@@ -79,8 +79,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
             return pa.RecordBatch.from_pylist([dict(zip(_FILE.names, (part, first, size, doc_ids, ends, planes, data), strict=True))], _FILE)
 
         for batch in batches:
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                parts += [encode(text.as_py()), end]
+            for doc, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1)), strict=True):
+                parts += [ids, end]
                 size += len(parts[-2]) // _WIDTH + 1
                 doc_ids.append(doc)
                 ends.append(size)

@@ -10,6 +10,7 @@ import functools
 import itertools
 import os
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 from pyspark import Broadcast
@@ -19,8 +20,12 @@ from tokenizers import Tokenizer
 _PIECES = re.compile(r"\s*\S+|\s+")
 #: White space to Python's patterns, but not to the tokenizer's.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
-#: Characters of different pieces that an encoder remembers at most.
-REMEMBERED = 16_000_000
+#: Characters after a word that never share a token with it.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Characters of different words after which an encoder forgets those it has not met lately.
+REMEMBERED = 10_000_000
+#: Characters of texts whose words are looked up together.
+TOGETHER = 500_000
 
 
 class Encoder:
@@ -36,6 +41,8 @@ class Encoder:
         self.pieces: dict[str, bytes] = {}
         #: By word, the ids of a space and the word; None if the next space may belong to the word.
         self.words: dict[str, bytes | None] = {}
+        #: Words remembered before the last clearing.
+        self.earlier: dict[str, bytes | None] = {}
         self.size = 0
 
     def _by_pieces(self, text: str) -> bytes:
@@ -49,30 +56,55 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         """Encode words in one go: each begins at the only token with a space."""
         self.size += sum(map(len, words)) + 8 * len(words)
-        closed = [w for w in words if w and not w[-1].isspace()]
-        self.words.update(dict.fromkeys(words))
-        if closed:
-            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(closed)], add_special_tokens=False)[0].ids, "<u4")
+        whole, marked = set(), []
+        for w in words:
+            core = w.rstrip(_MARKS)
+            if w in self.earlier:
+                self.words[w] = self.earlier[w]
+            elif not w or w[-1].isspace():
+                self.words[w] = None
+            elif len(core) == len(w) or not core or not core[-1].isalnum():
+                whole.add(w)
+            else:  # punctuation has tokens of its own
+                marked.append((w, core, w[len(core) :]))
+                if core not in self.words:
+                    whole.add(core)
+        if whole := list(whole):
+            ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(whole)], add_special_tokens=False)[0].ids, "<u4")
             cuts = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
             data = ids.tobytes()
-            self.words.update((w, data[a:b]) for w, (a, b) in zip(closed, itertools.pairwise(cuts), strict=True))
+            self.words.update((w, data[a:b]) for w, (a, b) in zip(whole, itertools.pairwise(cuts), strict=True))
+        for w, core, marks in marked:
+            self.words[w] = self.words[core] + (self.pieces.get(marks) or self._by_pieces(marks))
 
-    def __call__(self, text: str | None) -> bytes:
+    def _by_words(self, text: str, words: list[str]) -> bytes:
         if not text:
             return b""
-        if self.size > REMEMBERED:
-            self.pieces.clear()
-            self.words.clear()
-            self.size = 0
-        first, *words = text.split(" ")
-        if not first or first[-1].isspace():
-            return self._by_pieces(text)
-        if new := set(words).difference(self.words):
-            self._learn(new)
-        try:
-            return self._by_pieces(first) + b"".join(map(self.words.__getitem__, words))
-        except TypeError:  # several spaces or line breaks in a row
-            return self._by_pieces(text)
+        if words[0] and not words[0][-1].isspace():
+            try:
+                return self._by_pieces(words[0]) + b"".join([self.words[w] for w in words[1:]])
+            except TypeError:  # several spaces or line breaks in a row
+                pass
+        return self._by_pieces(text)
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        texts = iter(texts)
+        while True:
+            some, size = [], 0
+            for text in texts:
+                some.append(text or "")
+                size += len(some[-1])
+                if size > TOGETHER:
+                    break
+            if not some:
+                return
+            if self.size > REMEMBERED:
+                self.pieces, self.earlier, self.words, self.size = {}, self.words, {}, 0
+            split = [text.split(" ") for text in some]
+            if new := set().union(*split).difference(self.words):
+                self._learn(new)
+            yield from map(self._by_words, some, split)
 
 
 @functools.lru_cache(maxsize=2)
