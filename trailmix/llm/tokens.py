@@ -23,7 +23,7 @@ _SEPARATORS = re.compile("[\x1c-\x1f]")
 #: Characters after a word that never share a token with it.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Characters of different words after which an encoder forgets those it has not met lately.
-REMEMBERED = 10_000_000
+REMEMBERED = 14_000_000
 #: Characters of texts whose words are looked up together.
 TOGETHER = 500_000
 
@@ -45,12 +45,15 @@ class Encoder:
         self.earlier: dict[str, bytes | None] = {}
         self.size = 0
 
-    def _by_pieces(self, text: str) -> bytes:
-        pieces = [text] if _SEPARATORS.search(text) else _PIECES.findall(text)
-        if new := [p for p in set(pieces) if p not in self.pieces]:
+    def _remember(self, pieces: set[str]) -> None:
+        if new := [p for p in pieces if p not in self.pieces]:
             self.size += sum(map(len, new)) + 8 * len(new)
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             self.pieces.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(new, found, strict=True))
+
+    def _by_pieces(self, text: str) -> bytes:
+        pieces = [text] if _SEPARATORS.search(text) else _PIECES.findall(text)
+        self._remember(set(pieces))
         return b"".join(map(self.pieces.__getitem__, pieces))
 
     def _learn(self, words: set[str]) -> None:
@@ -82,7 +85,7 @@ class Encoder:
             return b""
         if words[0] and not words[0][-1].isspace():
             try:
-                return self._by_pieces(words[0]) + b"".join([self.words[w] for w in words[1:]])
+                return self.pieces[words[0]] + b"".join([self.words[w] for w in words[1:]])
             except TypeError:  # several spaces or line breaks in a row
                 pass
         return self._by_pieces(text)
@@ -102,6 +105,7 @@ class Encoder:
             if self.size > REMEMBERED:
                 self.pieces, self.earlier, self.words, self.size = {}, self.words, {}, 0
             split = [text.split(" ") for text in some]
+            self._remember({words[0] for words in split})
             if new := set().union(*split).difference(self.words):
                 self._learn(new)
             yield from map(self._by_words, some, split)
