@@ -35,7 +35,7 @@ def texts():
     return out + [out[20], out[-9]]
 
 
-@pytest.mark.parametrize("setting", [{}, {"GROUP": 3}, {"BROADCAST_ROWS": 0}])
+@pytest.mark.parametrize("setting", [{}, {"GROUP": 3}, {"BROADCAST_PLACES": 0}])
 def test_removed_bytes_equal_those_of_a_full_table(spark, monkeypatch, setting):
     for name, value in setting.items():
         monkeypatch.setattr(rp, name, value)

@@ -42,8 +42,8 @@ REACH = LENGTH - ANCHOR
 AROUND = LENGTH + REACH
 #: Strings ordered together, and the most that may share an anchor there.
 TOGETHER, GROUP = 1 << 16, 1 << 20
-#: Up to this many rows about texts are sent to the tasks that read them; above it both sides are shuffled.
-BROADCAST_ROWS = 2_000_000
+#: Up to this many places in texts (some 50 MB) are sent to the tasks that read them; above it both sides are shuffled.
+BROADCAST_PLACES = 500_000
 #: Bytes of a long text that are hashed at a time.
 PIECE = 1 << 19
 _PLACE = np.uint64((1 << 20) - 1)
@@ -181,9 +181,9 @@ def _counted(strings: DataFrame) -> DataFrame:
     return found.select("key", "around", "first", (F.col("first") + LENGTH).alias("last"))
 
 
-def _beside(texts: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """``texts`` joined with ``rows`` about them, which are few or shuffled."""
-    few = rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+def _beside(texts: DataFrame, rows: DataFrame, places: str, how: str) -> DataFrame:
+    """``texts`` joined with ``rows`` about them, whose lists of ``places`` are few or shuffled."""
+    few = (rows.agg(F.sum(F.size(places))).first()[0] or 0) <= BROADCAST_PLACES
     return texts.join(F.broadcast(rows) if few else rows, ["doc", "body"], how)
 
 
@@ -205,7 +205,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], names=["doc", "body", "place", "key", "around"])
 
     marks = stored(texts.filter(F.length("bytes") >= LENGTH).mapInArrow(mark, "doc long, body long, place long, key long, around long"), "anchors")
-    often = marks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key")
+    # Written first, so that the join can split an anchor that stands in very many texts.
+    often = stored(marks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"), "shared-anchors")
     marks = stored(marks.join(often, "key", "left_semi"), "repeated-anchors")
     strings = marks.groupBy("key", "around").agg((F.count(F.lit(1)) > 1).alias("copies"), F.min(F.struct("doc", "body", "place")).alias("one"))
     strings = stored(strings.select("one.*", "key", "around", "copies"), "strings")
@@ -222,7 +223,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     wanted = strings.groupBy("doc", "body").agg(F.collect_list(F.struct("place", "key", "around", "copies")).alias("wanted"))
     wide = strings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > GROUP).select("key")
-    cuts = _beside(texts, wanted, "inner").select("bytes", "wanted").mapInArrow(cut, _STRINGS)
+    cuts = _beside(texts, wanted, "wanted", "inner").select("bytes", "wanted").mapInArrow(cut, _STRINGS)
     if wide.isEmpty():
         covers = cuts.repartition("key").sortWithinPartitions("key").mapInArrow(_covers, _COVERS)
     else:
@@ -248,7 +249,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         runs = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
         return pa.StructArray.from_arrays([runs, pa.array(kept, pa.binary())], ["removed", "kept"])
 
-    rows = _beside(docs.select(F.struct("*").alias("row"), doc.alias("doc"), body.alias("body"), text.cast("binary").alias("bytes")), spans, "left")
+    rows = _beside(docs.select(F.struct("*").alias("row"), doc.alias("doc"), body.alias("body"), text.cast("binary").alias("bytes")), spans, "spans", "left")
     return rows.withColumn("result", remove("bytes", "spans")).select(*[F.col("row")[c].alias(c) for c in docs.columns], "result.removed", "result.kept")
 
 
