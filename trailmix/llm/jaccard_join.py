@@ -11,8 +11,8 @@ enough must share the first elements of that order:
   enumerated against list entries read.
 
 Lists never become all pairs of their members. Each member is first compared
-with the first of its list; what that links is one group, and only members of
-different groups are compared further. Equal sets are one set throughout.
+with the first of one of its lists, then with the first of each list where that has
+another group; only members of groups still apart are compared further. Equal sets are one set throughout.
 
 Null and empty texts have no shingles and link with nothing. Rows may repeat:
 equal ids are one document each time they occur, rows without an id are
@@ -37,6 +37,10 @@ from trailmix.operators.graph import link_components
 CELLS = 1 << 18
 #: The largest set that may enumerate pairs.
 LIGHT_MOST = 64
+#: The doublings of the largest table of bins.
+BINS = 16
+#: Up to this many document ids are sent to the tasks that read the texts; above it the texts are shuffled.
+BROADCAST_IDS = 2_000_000
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -70,15 +74,16 @@ def _ranks(cells: np.ndarray) -> np.ndarray:
 
 
 def leading_shingles(texts: DataFrame, cells: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``doc_id, n, same_a, same_b, lead, scan`` per text: the set's size, its
+    """``doc_id, n, same_a, same_b, lead, scan, bins`` per text: the set's size, its
     128-bit fingerprint, the leading shingles that a similar set must share two
-    of, and the expected entries in the inverted lists of all but the last."""
+    of, the expected entries in the inverted lists of all but the last, and the
+    number of shingles in each bin of a hash table as large as the set."""
     shared = texts.sparkSession.sparkContext.broadcast((_ranks(cells), np.maximum(cells - np.median(cells), 0)))
 
     def lead(batches):
         ranks, excess = shared.value
         for batch in batches:
-            out = {k: [] for k in ("doc_id", "n", "same_a", "same_b", "lead", "scan")}
+            out = {k: [] for k in ("doc_id", "n", "same_a", "same_b", "lead", "scan", "bins")}
             for doc, s in _sets([batch], size):
                 n = len(s)
                 cell = (s % np.uint64(CELLS)).astype(np.int64)
@@ -91,11 +96,13 @@ def leading_shingles(texts: DataFrame, cells: np.ndarray, size: int, percent: in
                 out["same_b"].append(int((s * (s | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)) if n else 0)
                 out["lead"].append(s[order].view(np.int64))
                 out["scan"].append(float(excess[cell[order[:-1]]].sum()))
+                bins = np.uint64(1 << min(max(n - 1, 0).bit_length(), BINS))
+                out["bins"].append(np.minimum(np.bincount((s % bins).astype(np.int64), minlength=int(bins)), 255).astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-                [("doc_id", pa.int64()), ("n", pa.int64()), ("same_a", pa.int64()), ("same_b", pa.int64()), ("lead", pa.list_(pa.int64())), ("scan", pa.float64())]
+                [("doc_id", pa.int64()), ("n", pa.int64()), ("same_a", pa.int64()), ("same_b", pa.int64()), ("lead", pa.list_(pa.int64())), ("scan", pa.float64()), ("bins", pa.binary())]
             ))
 
-    return texts.mapInArrow(lead, "doc_id long, n long, same_a long, same_b long, lead array<long>, scan double")
+    return texts.mapInArrow(lead, "doc_id long, n long, same_a long, same_b long, lead array<long>, scan double, bins binary")
 
 
 def light_boundary(sets: DataFrame) -> int:
@@ -123,8 +130,38 @@ def _keys(sets: DataFrame, light: int, percent: int) -> DataFrame:
     return sets.select(F.explode(keys).alias("key"), "doc_id", "n")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets (``doc_id, shingles``) are similar enough."""
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` that may be similar enough: two sets share at most the
+    smaller number in each bin."""
+
+    def check(batches):
+        for batch in batches:
+            keep = []
+            for n, m, x, y in zip(*[batch.column(c).to_pylist() for c in ("na", "nb", "xa", "xb")], strict=True):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                size = min(len(x), len(y))
+                x, y = (z if len(z) == size else z.reshape(-1, size).sum(0, dtype=np.int64) for z in (x, y))
+                # A full bin may hold more than it says.
+                most = min(n, m) if 255 in x or 255 in y else int(np.minimum(x, y).sum())
+                keep.append((100 + percent) * most >= percent * (n + m))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    x = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("na"), F.col("bins").alias("xa"))
+    y = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("nb"), F.col("bins").alias("xb"))
+    near = (F.col("na") * 100 >= F.col("nb") * percent) & (F.col("nb") * 100 >= F.col("na") * percent)
+    return pairs.join(x, "a").join(y, "b").filter(near).select("a", "b", "na", "nb", "xa", "xb").mapInArrow(check, "a long, b long")
+
+
+def verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose texts (``doc_id, text``) are similar enough."""
+
+    def whole(batches):
+        for batch in batches:
+            ids, out = [], []
+            for doc, s in _sets([batch], size):
+                ids.append(doc)
+                out.append(s.tobytes())
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "shingles": pa.array(out, pa.binary())})
 
     def check(batches):
         for batch in batches:
@@ -136,8 +173,12 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
-    y = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "wanted")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    full = texts.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(whole, "doc_id long, shingles binary")
+    full = stored(full.dropDuplicates(["doc_id"]), "sets")
+    x = full.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
+    y = full.select(F.col("doc_id").alias("b"), F.col("shingles").alias("sb"))
     return pairs.join(x, "a").join(y, "b").select("a", "b", "sa", "sb").mapInArrow(check, "a long, b long")
 
 
@@ -149,39 +190,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     filled = sets.filter((F.col("n") > 0) & F.col("doc_id").isNotNull())
     same = stored(filled.groupBy("n", "same_a", "same_b").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("rows")), "equal")
     firsts = filled.join(same.filter("rows > 1"), ["n", "same_a", "same_b"], "left").filter("first is null or doc_id = first").dropDuplicates(["doc_id"])
+    firsts = stored(firsts.select("doc_id", "n", "lead", "bins"), "firsts")
 
     by_key = Window.partitionBy("key")
     lists = _keys(firsts, light_boundary(sets), percent).select(
         "*", F.count(F.lit(1)).over(by_key).alias("members"), F.min("doc_id").over(by_key).alias("hub")
     )
     lists = stored(lists.filter("members > 1").drop("members"), "lists")
-    wanted = lists.select("doc_id").distinct()
 
-    def whole(batches):
-        for batch in batches:
-            ids, out = [], []
-            for doc, s in _sets([batch], size):
-                ids.append(doc)
-                out.append(s.tobytes())
-            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "shingles": pa.array(out, pa.binary())})
-
-    full = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
-    full = stored(full.mapInArrow(whole, "doc_id long, shingles binary"), "sets")
-
-    stars = lists.filter("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(verified(stars, full, percent), "links")
-    groups = link_components(links, "a", "b")
-    # Lists whose members are not all in one group yet.
-    lists = lists.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "key", "doc_id", "n", "hub", F.coalesce("component", "doc_id").alias("group")
-    )
-    mixed = lists.select("*", F.min("group").over(by_key).alias("low"), F.max("group").over(by_key).alias("high")).filter("low != high")
-    mixed = stored(mixed.select("key", "doc_id", "n", "hub", "group"), "mixed")
-    x, y = mixed.alias("x"), mixed.alias("y")
+    def linked_among(pairs: DataFrame) -> DataFrame:
+        return stored(verified(stored(possible(pairs, firsts, percent), "possible"), texts, size, percent), "links")
+
+    def mixed(lists: DataFrame, links: DataFrame) -> DataFrame:
+        """Lists whose members are not all in one group yet, with each member's and the hub's group."""
+        groups = link_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+        lists = lists.join(groups, "doc_id", "left").select("key", "doc_id", "n", "hub", F.coalesce("component", "doc_id").alias("group"))
+        low, high, first = F.min("group").over(by_key), F.max("group").over(by_key), F.min(F.struct("doc_id", "group")).over(by_key)
+        lists = lists.select("*", low.alias("low"), high.alias("high"), first["group"].alias("hub_group")).filter("low != high")
+        return stored(lists.drop("low", "high"), "mixed")
+
+    # One comparison per text settles most groups, however many lists they share.
+    members = lists.filter("doc_id != hub")
+    links = linked_among(members.groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"))
+    lists = mixed(lists, links)
+    links = links.union(linked_among(lists.filter("group != hub_group").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()))
+    lists = mixed(lists, links)
+    x, y = lists.alias("x"), lists.alias("y")
     near = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")) & near & (F.col("x.doc_id") != F.col("x.hub")))
     rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    links = links.union(verified(rest, full, percent))
+    links = links.union(linked_among(rest))
 
     groups = link_components(links, "a", "b").select(F.col("node").alias("first"), "component")
     known = sets.select("doc_id", F.col("n").alias("n_shingles"), "n", "same_a", "same_b")
