@@ -23,3 +23,10 @@ def test_unfinished_version_is_ignored(spark, tmp_path):
     (tmp_path / "t" / "v=2").mkdir()
     assert table.current_version() == 1
     assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+
+
+def test_tables_from_two_folders_stay_readable(spark, data_dir):
+    from trailmix.plans.post_jobs import lexicon_ingest
+
+    first, second = (lexicon_ingest(spark, f"{data_dir}/{x}") for x in ("sf0.001", "odd"))
+    assert first.count() > 0 and second.count() > 0

@@ -28,7 +28,7 @@ def _brute_force(rows, smoothing=SMOOTHING):
         by_session[r["session_id"]].append(r)
     glob, user = defaultdict(Counter), defaultdict(Counter)
     for sess in by_session.values():
-        known = sorted((r for r in sess if r["category"] is not None), key=lambda r: (r["utc_time"], r["checkin_id"], r["category"]))
+        known = sorted((r for r in sess if r["category"]), key=lambda r: (r["utc_time"], r["checkin_id"], r["category"]))
         for a, c in zip(known, known[1:]):
             glob[a["category"]][c["category"]] += 1
             user[(c["user_id"], a["category"])][c["category"]] += 1

@@ -1,6 +1,7 @@
 """Streaming jobs end with the same tables as their batch definitions, and a
 re-run resumes from the checkpoint without repeating rows."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from trailmix.streaming import jobs as sj
@@ -37,3 +38,29 @@ def test_rerun_repeats_nothing(spark, data_dir):
     counts_again = sj.streaming_word_count(spark, folder).toPandas()
     assert first == again
     assert_same(counts, counts_again)
+
+
+def test_table_of_several_files_that_grows(spark, data_dir, tmp_path):
+    """Four part files in two deliveries, the earliest rows last, with a stop between."""
+    rows = pq.read_table(f"{data_dir}/sf0.001/checkins.parquet").sort_by([("checkin_id", "descending")])
+    target = tmp_path / "checkins.parquet"
+    target.mkdir()
+    for half in (0, 1):
+        for k in (2 * half, 2 * half + 1):
+            pq.write_table(rows.slice(k * len(rows) // 4, (k + 1) * len(rows) // 4 - k * len(rows) // 4), target / f"part-{k}.parquet")
+        got = sj.streaming_session_lengths(spark, str(tmp_path)).toPandas()
+    assert_same(got, duck(f"{data_dir}/sf0.001").execute(PAIRS["streaming_session_lengths"]).df())
+
+
+def test_country_never_repeats_in_a_row(spark, data_dir):
+    from trailmix.plans.checkin_jobs import cross_border_sessions
+
+    for r in cross_border_sessions(spark, f"{data_dir}/sf0.001").collect():
+        assert all(a != b for a, b in zip(r.countries, r.countries[1:], strict=False))
+
+
+def test_field_that_starts_with_a_hash(spark, tmp_path):
+    from trailmix.sources.tsv import write_tsv
+
+    write_tsv(spark.createDataFrame([("#city", 1)], "name string, n int"), str(tmp_path / "out"))
+    assert [p.read_bytes() for p in (tmp_path / "out").glob("part*")] == [b"name\tn\n#city\t1\n"]

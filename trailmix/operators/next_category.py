@@ -39,7 +39,7 @@ DEFAULT_SMOOTHING = 5.0
 def category_steps(rows: DataFrame) -> DataFrame:
     """``session_id, user_id, from_category, to_category`` for each pair of
     consecutive check-ins with a known category in a session."""
-    known = rows.filter(F.col("category").isNotNull())
+    known = rows.filter(F.col("category") != "")
     prev = with_previous(known, "session_id", ["utc_time", "checkin_id", "category"], ["category"])
     return prev.filter(F.col("_prev").isNotNull()).select(
         "session_id",

@@ -17,7 +17,7 @@ from trailmix.operators import sessions as ss
 from trailmix.operators.cities import city_vectors, rejected_cities, valid_cities
 from trailmix.operators.nearest import nearest_city
 from trailmix.operators.ordered import null_safe_differs, with_previous
-from trailmix.session import work_path
+from trailmix.session import work_path, write_table
 from trailmix.sources.schemas import CHECKIN_COLUMNS
 from trailmix.sources.tables import read_table
 from trailmix.sources.tsv import write_tsv
@@ -56,13 +56,9 @@ def located(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_and_reload(spark: SparkSession, df: DataFrame, name: str, view: str | None = None) -> DataFrame:
-    """Write a table under the work folder, replacing an earlier copy, and read it back.
-
-    Overwriting makes a re-run after a stop leave exactly one copy of every row.
-    """
-    path = work_path(spark, "tables", name)
-    df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
+    """Write a table under the work folder and read it back; a view moves to the
+    new copy once it is complete."""
+    out = write_table(df, name)
     if view:
         out.createOrReplaceTempView(view)
     return out
@@ -418,20 +414,22 @@ def user_radius_of_gyration(spark: SparkSession, folder: str) -> DataFrame:
     great-circle distance from it."""
     rows = valid_rows(spark, folder)
     la, lo = F.radians("lat"), F.radians("lon")
-    vec = rows.select("user_id", "lat", "lon", (F.cos(la) * F.cos(lo)).alias("ux"), (F.cos(la) * F.sin(lo)).alias("uy"), F.sin(la).alias("uz"))
-    centre = vec.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_checkins"), F.avg("ux").alias("mx"), F.avg("uy").alias("my"), F.avg("uz").alias("mz")
-    )
+    # Rows of one user are spread over pieces by position, so no task holds them all.
+    piece = F.pmod(F.xxhash64("lat", "lon"), F.lit(256)).alias("piece")
+    vec = rows.select("user_id", piece, "lat", "lon", (F.cos(la) * F.cos(lo)).alias("ux"), (F.cos(la) * F.sin(lo)).alias("uy"), F.sin(la).alias("uz"))
+    pieces = vec.groupBy("user_id", "piece").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in ("ux", "uy", "uz")])
+    n = F.sum("n")
+    centre = pieces.groupBy("user_id").agg(n.alias("n_checkins"), (F.sum("ux") / n).alias("mx"), (F.sum("uy") / n).alias("my"), (F.sum("uz") / n).alias("mz"))
     norm = F.sqrt(F.col("mx") ** 2 + F.col("my") ** 2 + F.col("mz") ** 2)
     centre = centre.withColumn("_ok", norm >= F.lit(1e-12))
     centre = centre.withColumn("centre_lat", F.when(F.col("_ok"), F.degrees(F.asin(F.col("mz") / norm))))
     clon = F.degrees(F.atan2(F.col("my"), F.col("mx")))
     centre = centre.withColumn("centre_lon", F.when(F.col("_ok"), F.when(clon <= -180.0, clon + 360.0).otherwise(clon)))
-    # The per-user centre joins back to every row; adaptive execution splits the
-    # partitions of users holding a large share of all rows.
-    joined = vec.join(centre.select("user_id", "centre_lat", "centre_lon"), on="user_id")
-    sq = joined.select("user_id", F.pow(haversine_km("lat", "lon", "centre_lat", "centre_lon"), 2).alias("d2"))
-    ms = sq.groupBy("user_id").agg(F.avg("d2").alias("ms"))
+    centres = pieces.select("user_id", "piece").join(centre.select("user_id", "centre_lat", "centre_lon"), on="user_id")
+    joined = vec.join(centres, on=["user_id", "piece"])
+    sq = joined.select("user_id", "piece", F.pow(haversine_km("lat", "lon", "centre_lat", "centre_lon"), 2).alias("d2"))
+    sums = sq.groupBy("user_id", "piece").agg(F.sum("d2").alias("d2"), F.count("d2").alias("n"))
+    ms = sums.groupBy("user_id").agg((F.sum("d2") / F.nullif(F.sum("n"), F.lit(0))).alias("ms"))
     return centre.join(ms, on="user_id").select(
         "user_id", "n_checkins", "centre_lat", "centre_lon", F.when(F.col("_ok"), F.sqrt("ms")).alias("radius_km")
     )
@@ -495,7 +493,7 @@ def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def cross_border_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions whose rows fall in more than one country, with the countries in visiting order."""
     loc = located(valid_rows(spark, folder), spark, folder)
-    prev = with_previous(loc, "session_id", ["utc_time", "checkin_id"], ["country_code"])
+    prev = with_previous(loc, "session_id", ["utc_time", "checkin_id", "country_code"], ["country_code"])
     entered = prev.filter(F.col("_prev").isNull() | null_safe_differs(F.col("_prev.country_code"), F.col("country_code")))
     # Only the rows where the country changes are gathered, not whole sessions.
     order = entered.groupBy("session_id").agg(F.sort_array(F.collect_list(F.struct("utc_time", "checkin_id", "country_code"))).alias("_e"))

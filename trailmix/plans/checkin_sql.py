@@ -298,8 +298,8 @@ CROSS_BORDER_SESSIONS = f"""
 WITH l AS ({LOCATED_CHECKINS}),
 o AS (SELECT session_id, country_code, utc_time, checkin_id,
              row_number() OVER w AS rn, lag(country_code) OVER w AS prev
-      FROM l WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, checkin_id)),
-e AS (SELECT session_id, list(country_code ORDER BY utc_time, checkin_id) AS countries
+      FROM l WINDOW w AS (PARTITION BY session_id ORDER BY utc_time, checkin_id, country_code)),
+e AS (SELECT session_id, list(country_code ORDER BY utc_time, checkin_id, country_code) AS countries
       FROM o WHERE rn = 1 OR prev IS DISTINCT FROM country_code GROUP BY session_id),
 s AS (SELECT session_id, min(user_id) AS user_id, count(*) AS n_checkins, count(DISTINCT country_code) AS n_countries
       FROM l GROUP BY session_id)

@@ -20,7 +20,7 @@ from trailmix.operators import polarity_model as pm
 from trailmix.operators import sentiment as se
 from trailmix.plans.checkin_jobs import valid_rows
 from trailmix.plans.post_jobs import lexicon, posts
-from trailmix.session import work_path
+from trailmix.session import write_table
 
 
 def _keeper(spark: SparkSession, job: str):
@@ -29,9 +29,7 @@ def _keeper(spark: SparkSession, job: str):
     lost executor never forces the chain before them to be recomputed."""
 
     def keep(df: DataFrame, name: str) -> DataFrame:
-        path = work_path(spark, "tables", job, name)
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        return write_table(df, job, name)
 
     return keep
 
@@ -95,11 +93,11 @@ def next_category_holdout_accuracy(spark: SparkSession, folder: str, smoothing:
 # --- post polarity ------------------------------------------------------------
 
 
-def _scored_english_posts(spark: SparkSession, folder: str, job: str) -> DataFrame:
-    """Distinct English posts with word-list hits, polarity and the tokens left
+def _scored_posts(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """Distinct posts of all languages with word-list hits, polarity and the tokens left
     after removing word-list entries (``words``), written once: training and
     prediction both read this table."""
-    p = posts(spark, folder).filter(F.col("lang") == F.lit(se.ENGLISH)).select("post_id", "text").distinct()
+    p = posts(spark, folder).select("post_id", "text").distinct()
     lex = lexicon(spark, folder)
     scored = pm.without_entries(se.with_polarity(se.with_tokens(p), lex), lex)
     cols = ["post_id", "n_tokens", "n_pos", "n_neg", "polarity", "words"]
@@ -109,9 +107,9 @@ def _scored_english_posts(spark: SparkSession, folder: str, job: str) -> DataFra
 def post_polarity_classifier(
     spark: SparkSession, folder: str, num_features: int = pm.DEFAULT_FEATURES, smoothing: float = pm.DEFAULT_SMOOTHING
 ) -> DataFrame:
-    """Predicted polarity of every English post with no word-list hit:
+    """Predicted polarity of every post with no word-list hit:
     ``post_id, n_tokens, predicted_polarity, p_positive``."""
-    scored = _scored_english_posts(spark, folder, "post_polarity_classifier")
+    scored = _scored_posts(spark, folder, "post_polarity_classifier")
     train = pm.labelled(scored)
     if train.select("label").distinct().count() < 2:
         raise ValueError("the word lists label posts of only one polarity; nothing to learn from")
@@ -126,7 +124,7 @@ def post_polarity_holdout_accuracy(
     """Accuracy on held-out labelled posts, with word-list entries removed from
     their words as in the missed posts, next to always guessing the most
     common training label."""
-    scored = _scored_english_posts(spark, folder, "post_polarity_holdout")
+    scored = _scored_posts(spark, folder, "post_polarity_holdout")
     labelled = pm.labelled(scored).select("post_id", "words", "label")
     train, test = pm.holdout_split(labelled)
     model = pm.fit(train, num_features, smoothing)

@@ -15,7 +15,7 @@ from trailmix.functions.geo import valid_position
 from trailmix.functions.text import city_label, state_label
 from trailmix.operators import sentiment as se
 from trailmix.operators.nearest import nearest_city
-from trailmix.session import work_path
+from trailmix.session import work_path, write_table
 from trailmix.sources.schemas import POST_COLUMNS
 from trailmix.sources.tables import read_table
 from trailmix.sources.tsv import write_tsv
@@ -60,20 +60,16 @@ def scored_kept_posts(spark: SparkSession, folder: str, once: bool = False) -> D
 
 def post_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Collapse repeated deliveries to one row per post and write the post table,
-    replacing an earlier copy (so a re-run adds no post twice)."""
+    a new one each time (so a re-run adds no post twice)."""
     out = distinct_posts(spark, folder).select(*POST_COLUMNS)
-    path = work_path(spark, "tables", "posts_clean")
-    out.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
+    table = write_table(out, "posts_clean")
     table.createOrReplaceTempView("posts_clean")
     return table
 
 
 def lexicon_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Both word lists as one table of distinct entries with list memberships, written out."""
-    path = work_path(spark, "tables", "lexicon")
-    lexicon(spark, folder).write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
+    table = write_table(lexicon(spark, folder), "lexicon")
     table.createOrReplaceTempView("lexicon")
     return table
 
@@ -208,8 +204,7 @@ def lexicon_word_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How often each word-list entry occurs in the kept posts."""
     freq = post_word_frequencies(spark, folder)
     lex = lexicon(spark, folder)
-    # The word lists are fixed-size dimension data.
-    return freq.join(F.broadcast(lex), on="word").select("word", "is_pos", "is_neg", F.col("n_occurrences").alias("n_hits"), "n_posts")
+    return freq.join(lex, on="word").select("word", "is_pos", "is_neg", F.col("n_occurrences").alias("n_hits"), "n_posts")
 
 
 def top_words_per_city(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:

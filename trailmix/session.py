@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_WORK_DIRS: dict[str, str] = {}
 
@@ -63,3 +64,14 @@ def work_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared work folder."""
     return "/".join([work_dir(spark), *parts])
+
+
+def write_table(df: DataFrame, *name: str) -> DataFrame:
+    """``df`` written to a new folder of its own under the work folder and read back.
+
+    Earlier tables of the same name stay readable, and a write that stops part-way
+    leaves them as they are.
+    """
+    path = work_path(df.sparkSession, "tables", *name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

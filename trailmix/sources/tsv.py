@@ -26,6 +26,7 @@ _READ_OPTIONS = {
 }
 
 _WRITE_OPTIONS = {
+    "comment": "\u0001",  # or else a first field starting with # is quoted
     "sep": "\t",
     "quote": "",
     "escape": "",

@@ -33,12 +33,8 @@ def _epoch_ntz():
 
 def _stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
     schema = {"checkins": CHECKINS_RAW, "posts": POSTS}.get(name) or read_table(spark, folder, name, spread=False).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", str(max_files))
-        .parquet(folder)
-    )
+    # As a pattern, the path may be one file or a folder that receives part files.
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files)).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _start(df: DataFrame, base: str, out: str, mode: str = "append", sink=None):
