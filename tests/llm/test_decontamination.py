@@ -39,6 +39,22 @@ def test_planted_passages_are_found_and_clean_texts_are_not(spark):
             assert text[x.doc_id][x.start :].startswith(" ".join(words).upper())
 
 
+def test_every_passage_with_all_permitted_edits_is_found(spark):
+    r = random.Random(6)
+    word = lambda: "".join(r.choice("abcdefghij") for _ in range(6))
+    items = [(n, [word() for _ in range(n)]) for n in range(5, 45)]
+    docs = []
+    for i, passage in items * 10:
+        copy = list(passage)
+        for k in sorted(r.sample(range(i), i // 5), reverse=True):
+            copy[k : k + 1] = r.choice([[], [word()], [copy[k], word()]])
+        text = [word() for _ in range(r.randint(0, 30))] + copy + [word() for _ in range(r.randint(0, 30))]
+        docs.append((len(docs), " ".join(text), str(i)))
+    got = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(i, " ".join(w)) for i, w in items], ITEMS)).collect()
+    assert sorted((x.doc_id, x.item_id) for x in got) == [(d, int(i)) for d, _, i in docs]
+    assert all(x.edits <= x.item_words // 5 for x in got)
+
+
 def test_missing_short_and_repeated_rows(spark):
     passage = "one two three four five six seven"
     docs = spark.createDataFrame([(None, passage, "x"), (1, None, "x"), (2, "", "x"), (3, passage, "x"), (3, passage, "x")], DOCS)

@@ -4,16 +4,10 @@ A document is contaminated by an item when some stretch of it can be turned
 into the item by word insertions, deletions and replacements numbering at most
 a fifth of the item's words. Case and punctuation do not count.
 
-Candidates come from locality-sensitive hashing. A random walk reads the words
-from a starting point and, at each step, moves on or stays as a random bit of
-the current word says. Texts that differ by few edits fall back into step, so
-their walks agree at most steps, and edit distance becomes Hamming distance.
-A hash keeps the words seen at a few sampled steps. Every word of an item and
-of a document is a starting point, and several walks are taken from each, so an
-item-sized window has many chances to meet its copy. Of an item's starting
-points only those whose sampled words are the rarest are looked for: the others
-would mostly meet chance sequences of common words. Each candidate window is then
-checked by exact edit distance.
+Every such document is found. An item that may take k edits is cut into k + 1
+parts; each edit touches one part at most, so a copy holds at least one part
+unchanged. All places of a document where a part of an item stands are candidates,
+and the words around each are checked by exact edit distance.
 
 Null and empty texts contain nothing. Items of fewer than ``MIN_WORDS`` words
 cannot be told from chance and match nothing. Repeated rows give repeated
@@ -33,41 +27,19 @@ from trailmix.llm.tables import table
 from trailmix.llm.words import PUNCTUATION, mix, word_slices
 
 MIN_WORDS = 5
-#: Walks from each starting point, steps of a walk, and the steps each walk samples.
-WALKS, STEPS, SAMPLED = 3, 20, 4
-#: The share of an item's starting points that are looked for.
-RARE_STARTS = 0.5
+#: The most words of a part that are looked up.
+PART_WORDS = 5
 #: Items are searched for in blocks of about this many words, one scan of the documents each.
 BLOCK_WORDS = 1 << 21
 
-_rng = np.random.default_rng(9)
-_SEEDS = _rng.integers(1, 1 << 63, WALKS, dtype=np.uint64)
-# One step out of each quarter, so that the sampled words lie apart.
-_SAMPLES = [[q * STEPS // SAMPLED + int(_rng.integers(0, 3)) for q in range(SAMPLED)] for _ in range(WALKS)]
-
-
-def walk_hashes(words: np.ndarray, levels: tuple[int, ...], weight: np.ndarray | None = None) -> Iterator[tuple[dict[int, np.ndarray], np.ndarray | None]]:
-    """For each walk, a hash per starting word after each number of samples in
-    ``levels`` and, if words have weights, the sum over the different words
-    sampled. Walks that reach the last word stay there."""
-    place = np.arange(len(words))
-    for seed, sampled in zip(_SEEDS, _SAMPLES, strict=True):
-        moves = mix(words ^ seed)
-        moves[-1:] = 0
-        at, out = place, np.full(len(words), seed)
-        total, before = np.zeros(len(words)), -1
-        hashes = {}
-        for step in range(sampled[max(levels) - 1] + 1):
-            if step in sampled:
-                out = out * np.uint64(0x9E3779B97F4A7C15) + words[at]
-                if weight is not None:
-                    total += np.where(at == before, 0, weight[at])
-                    before = at
-                n = sampled.index(step) + 1
-                if n in levels:
-                    hashes[n] = out ^ (out >> np.uint64(32))
-            at = (place + ((moves >> np.uint64(step)) & np.uint64(1)).view(np.int64))[at]
-        yield hashes, total
+
+def runs(words: np.ndarray) -> Iterator[np.ndarray]:
+    """Hashes of the runs of one word, two words and so on that begin at each word."""
+    out = words
+    yield out
+    for size in range(2, PART_WORDS + 1):
+        out = mix(out[:-1] + np.uint64(size)) + words[size - 1 :] if len(out) > 1 else out[:0]
+        yield out
 
 
 def edits_within(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -86,47 +58,44 @@ def edits_within(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """Walk hashes of a block of items. Long items are looked for by all samples
-    of a walk; short ones, which a whole walk would leave, by half of them."""
+    """The parts of a block of items, by their number of words."""
 
-    def __init__(self, ids: list, words: list[np.ndarray]):
+    def __init__(self, ids: list, words: list[np.ndarray], most_edits: float):
         self.ids, self.words = ids, words
-        every = np.concatenate(words)
-        _, word, count = np.unique(every, return_inverse=True, return_counts=True)
-        rarity = np.log(len(every) / count[word])
-        tables: dict[tuple[int, int], list] = {}
-        at = 0
-        for item, own in enumerate(words):
-            level = SAMPLED if len(own) > STEPS // 2 else SAMPLED // 2
-            for walk, (hashes, rare) in enumerate(walk_hashes(own, (level,), rarity[at : at + len(own)])):
-                best = np.argsort(-rare, kind="stable")[: max(1, int(RARE_STARTS * len(own)))]
-                tables.setdefault((walk, level), []).append((hashes[level][best], np.full(len(best), item), best))
-            at += len(own)
-        self.levels = tuple({level for _, level in tables})
+        self.room = [int(most_edits * len(own)) for own in words]
+        sizes = np.array([len(own) for own in words])
+        item = np.repeat(np.arange(len(words)), np.minimum(np.array(self.room) + 1, sizes))
+        part = np.arange(len(item)) - np.searchsorted(item, item)
+        parts = np.bincount(item)[item]
+        place = part * sizes[item] // parts
+        size = np.minimum((part + 1) * sizes[item] // parts - place, PART_WORDS)
+        first = (np.cumsum(sizes) - sizes)[item] + place
         self.tables = {}
-        for name, parts in tables.items():
-            keys, items, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-            order = np.argsort(keys, kind="stable")
-            bits = np.zeros(1 << 22, bool)
-            bits[keys & np.uint64((1 << 22) - 1)] = True
-            self.tables[name] = keys[order], items[order], places[order], bits
+        for n, hashes in enumerate(runs(np.concatenate(words)), 1):
+            own = np.flatnonzero(size == n)
+            if len(own):
+                keys = hashes[first[own]]
+                order = np.argsort(keys, kind="stable")
+                bits = np.zeros(1 << 22, bool)
+                bits[keys & np.uint64((1 << 22) - 1)] = True
+                self.tables[n] = keys[order], item[own][order], place[own][order], bits
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, start)`` where an item may begin, as two columns."""
-        found = [np.zeros((0, 2), np.int64)]
-        for walk, (hashes, _) in enumerate(walk_hashes(words, self.levels)):
-            for level, h in hashes.items():
-                if (walk, level) in self.tables:
-                    keys, items, places, bits = self.tables[walk, level]
-                    at = np.flatnonzero(bits[h & np.uint64((1 << 22) - 1)])
-                    low, high = np.searchsorted(keys, h[at]), np.searchsorted(keys, h[at], "right")
-                    n = high - low
-                    which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    found.append(np.stack([items[which], np.repeat(at, n) - places[which]], 1))
+        """Distinct ``(item, start, at)``: the item may begin near ``start``, as one of its parts stands at ``at``."""
+        found = [np.zeros((0, 3), np.int64)]
+        for n, h in enumerate(runs(words), 1):
+            if n in self.tables:
+                keys, items, places, bits = self.tables[n]
+                at = np.flatnonzero(bits[h & np.uint64((1 << 22) - 1)])
+                low, high = np.searchsorted(keys, h[at]), np.searchsorted(keys, h[at], "right")
+                n = high - low
+                which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = np.repeat(at, n)
+                found.append(np.stack([items[which], at - places[which], at], 1))
         return np.unique(np.concatenate(found), axis=0)
 
 
-def _item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
+def _item_blocks(items: DataFrame, most_edits: float) -> Iterator[ItemIndex]:
     ids, words, total = [], [], 0
     for r in items.toLocalIterator():
         for _, _, h, _, _ in word_slices(pa.array([r["text"]], pa.string()), PUNCTUATION):
@@ -135,10 +104,10 @@ def _item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
                 words.append(h)
                 total += len(h)
         if total >= BLOCK_WORDS:
-            yield ItemIndex(ids, words)
+            yield ItemIndex(ids, words, most_edits)
             ids, words, total = [], [], 0
     if ids:
-        yield ItemIndex(ids, words)
+        yield ItemIndex(ids, words, most_edits)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, most_edits: float = 0.2) -> DataFrame:
@@ -148,7 +117,7 @@ def contaminated(docs: DataFrame, items: DataFrame, most_edits: float = 0.2) ->
     arrow = pa.schema([(c.split()[0], pa.int64()) for c in schema.split(", ")])
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     found = docs.sparkSession.createDataFrame([], schema)
-    for block in _item_blocks(items.select(F.col("item_id").cast("long"), "text")):
+    for block in _item_blocks(items.select(F.col("item_id").cast("long"), "text"), most_edits):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches, shared=shared):
@@ -160,24 +129,23 @@ def contaminated(docs: DataFrame, items: DataFrame, most_edits: float = 0.2) ->
                         continue
                     best: dict[tuple[int, int], tuple[int, int]] = {}
                     tried: set[tuple[int, int]] = set()
-                    for item, start in index.candidates(words).tolist():
-                        # A walk starts inside its text; the item may begin before it.
-                        doc = int(np.searchsorted(own, max(start, 0), "right")) - 1
-                        want = index.words[item]
-                        room = int(most_edits * len(want))
-                        for d in {doc, min(int(np.searchsorted(own, start + len(want) - 1, "right")) - 1, len(own) - 2)}:
-                            low, high = max(start - room, own[d]), min(start + len(want) + 2 * room + 1, own[d + 1])
-                            if (item, d, start // (room + 1)) in tried or high - low < len(want) - room:
-                                continue
-                            tried.add((item, d, start // (room + 1)))
-                            low = max(low - room, own[d])
-                            window = words[low:high]
-                            if np.isin(want, window).sum() < len(want) - room:
-                                continue
-                            edits, end = edits_within(want, window)
-                            if edits <= room and edits < best.get((d, item), (len(want), 0))[0]:
-                                begin = low + len(window[:end]) - edits_within(want[::-1], window[:end][::-1])[1]
-                                best[d, item] = edits, int(place[begin])
+                    starts = index.candidates(words)
+                    inside = np.searchsorted(own, starts[:, 2], "right") - 1
+                    for (item, start, _), d in zip(starts.tolist(), inside.tolist(), strict=True):
+                        want, room = index.words[item], index.room[item]
+                        near = item, d, start // (room + 1)
+                        if near in tried:
+                            continue
+                        tried.add(near)
+                        # All starts that count as near this one, with as many words more as the edits may add.
+                        low = max(near[2] * (room + 1) - room, own[d])
+                        window = words[low : min((near[2] + 1) * (room + 1) + len(want) + room, own[d + 1])]
+                        if np.isin(want, window).sum() < len(want) - room:
+                            continue
+                        edits, end = edits_within(want, window)
+                        if edits <= room and edits < best.get((d, item), (len(want), 0))[0]:
+                            begin = low + len(window[:end]) - edits_within(want[::-1], window[:end][::-1])[1]
+                            best[d, item] = edits, int(place[begin])
                     rows += [(ids[row + d].as_py(), index.ids[item], start, edits, len(index.words[item])) for (d, item), (edits, start) in best.items()]
                 yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(5)], schema=arrow)
 
