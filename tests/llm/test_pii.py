@@ -45,6 +45,9 @@ def test_plain_spans_equal_the_patterns():
         "host [ip:10 dot 0 dot 0 dot 1] and [ip:１０.0.0.7]",
         "[card:4O12 8888 8888 1881]",
         "[email:BOB[AT]EXAMPLE.COM] or [email:x@y.org]",
+        "call [phone:plus 44 20 7946 0958] now",
+        "pay [card:4111 1111 1111 111 one] now",
+        "host [ip:10.0.0.one] is up",
     ],
 )
 def test_disguised_identifiers_keep_their_places(text):
@@ -57,6 +60,18 @@ def test_disguised_identifiers_keep_their_places(text):
     assert [(s, e, pii.KINDS[k]) for s, e, k, _ in pii.find_identifiers(plain)] == want
 
 
+def test_disguises_do_not_depend_on_the_text_around_them():
+    r = random.Random(3)
+    pieces = ["ann", "x.org", "example", " dot ", " at ", "(at)", "[     dot ]", "@", ".", " ", " ", "-", "(", ")", "+", "plus ", "one", "Seven", "double ", "10", "4111 1111 1111 11", "555 0100", "2O7", "3i", "5L", "7"]
+    seen = 0
+    for _ in range(100_000):
+        text = "".join(r.choices(pieces, k=r.randint(2, 9)))
+        found = pii.find_identifiers(text)
+        assert found == pii.find_identifiers(text + "\n,\u00a0"), text
+        seen += sum(x[3] for x in found)
+    assert seen > 1000
+
+
 def test_ordinary_text_has_nothing():
     for text in ["We met at noon. One dot is enough", "at one of two places, three dots", "Seven at ten", "a@b", "1.2.3", "", None]:
         assert pii.find_identifiers(text) == []

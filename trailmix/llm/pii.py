@@ -86,9 +86,10 @@ REPEATS = {"double": 2, "triple": 3}
 _ODD = re.compile("[" + re.escape("".join(c for c in LOOK_ALIKES if c < "\U00010000") + INVISIBLE) + "\U0001d7ce-\U0001d7ff]")
 _FOLD = str.maketrans(LOOK_ALIKES | dict.fromkeys(INVISIBLE, ""))
 _NUMBER = rf"(?:{'|'.join(DIGIT_WORDS)})"
-_SPELLED = re.compile(rf"\b{_NUMBER}[ -]{{1,3}}(?:(?:double|triple) )?{_NUMBER}\b", re.I)
-_AT_DOT = re.compile(r"[\[({<]\s{0,3}(?:at|dot|@|\.)\s{0,3}[\])}>]|\sdot\s", re.I)
-_LETTER_IN_NUMBER = re.compile(r"[0-9][OolI]+[0-9]")
+# Cheap signs that a rewrite below can make an identifier: each must hold wherever one does.
+_BESIDE_DIGITS = re.compile(rf"(?:[0-9]|\b{_NUMBER}\b)[ ().-]*+(?:(?:double|triple)\s++)?{_NUMBER}\b|\b{_NUMBER}\b[ ().-]*+[0-9]", re.I)
+_AT_DOT_PLUS = re.compile(r"[\[({<]\s*+(?:at|dot|@|\.)\s*+[\])}>]|\sdot\s|\bplus\s", re.I)
+_LETTER_IN_NUMBER = re.compile(r"[0-9][oli]+[0-9]", re.I)
 _DISGUISES = re.compile(
     r"(?P<at>(?<!\s)\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+"
     r"|(?<!\s)\s++at\s++(?=[a-z0-9-]++\s*+[\[({<]?\s*+dot\b))"
@@ -141,7 +142,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
     """Source spans found only in the normalised copy of the text."""
     odd = _ODD.search(text)
     first = Rewritten(text, [(m.start(), m.end(), m[0].translate(_FOLD)) for m in _ODD.finditer(text)] if odd else [])
-    if not (odd or _AT_DOT.search(first.text) or _SPELLED.search(first.text) or _LETTER_IN_NUMBER.search(first.text)):
+    if not (odd or _AT_DOT_PLUS.search(first.text) or _BESIDE_DIGITS.search(first.text) or _LETTER_IN_NUMBER.search(first.text)):
         return []
     second = Rewritten(first.text, [(m.start(), m.end(), _rewrite(m)) for m in _DISGUISES.finditer(first.text)])
     return [(*first.back(*second.back(start, end)), kind) for start, end, kind in plain_spans(second.text)]
