@@ -60,6 +60,20 @@ def test_disguised_identifiers_keep_their_places(text):
     assert [(s, e, pii.KINDS[k]) for s, e, k, _ in pii.find_identifiers(plain)] == want
 
 
+@pytest.mark.parametrize(
+    ("whole", "plain"),
+    [("аnn@example.com", "nn@example.com"), ("john dot smith@example.com", "smith@example.com"), ("bob@mail.example (dot) com", "bob@mail.example")],
+)
+def test_disguised_identifiers_around_plain_ones_are_kept(whole, plain):
+    text = f"Ask [{whole}] or x@y.org"
+    at, inner = text.index(whole), text.index(plain)
+    own = len(text) - len("x@y.org")
+    want = {(at, at + len(whole), 0, True), (inner, inner + len(plain), 0, False), (own, len(text), 0, False)}
+    found = pii.find_identifiers(text)
+    assert set(found) == want and len(found) == 3
+    assert pii._mask(text) == "Ask [<email>] or <email>"
+
+
 def test_disguises_do_not_depend_on_the_text_around_them():
     r = random.Random(3)
     pieces = ["ann", "x.org", "example", " dot ", " at ", "(at)", "[     dot ]", "@", ".", " ", " ", "-", "(", ")", "+", "plus ", "one", "Seven", "double ", "10", "4111 1111 1111 11", "555 0100", "2O7", "3i", "5L", "7"]

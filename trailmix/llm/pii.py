@@ -8,13 +8,14 @@ rewritten piece came from. The same patterns then run over the copy, and what
 they find is mapped back to the source.
 
 Positions are code points, the end exclusive. Plain findings are never changed
-by the second search; disguised ones that overlap them are left out. Null and
-empty texts hold nothing. Every step is linear in the length of a text.
+by the second search; disguised ones equal to them or inside them are left out,
+longer ones are listed beside them. Null and empty texts hold nothing. Every step is linear in the length of a text.
 """
 
 from __future__ import annotations
 
 import bisect
+import itertools
 import re
 import unicodedata
 
@@ -154,12 +155,10 @@ def find_identifiers(text: str | None) -> list[tuple[int, int, int, bool]]:
     added = disguised_spans(text) if text else []
     if added:
         taken = sorted((s, e) for s, e, _ in plain)
-        tops, top = [], 0
-        for _, e in taken:
-            tops.append(top := max(top, e))
-        # Taken spans that start before this one ends: the furthest end among them decides.
-        free = lambda s, e: not (k := bisect.bisect_left(taken, (e, 0))) or tops[k - 1] <= s
-        added = [x for x in added if free(x[0], x[1])]
+        tops = list(itertools.accumulate((e for _, e in taken), max))
+        # Of the plain spans that start no later, the furthest end decides.
+        inside = lambda s, e: (k := bisect.bisect_right(taken, s, key=lambda x: x[0])) and tops[k - 1] >= e
+        added = [x for x in added if not inside(x[0], x[1])]
     return sorted([(*x, False) for x in plain] + [(*x, True) for x in added], key=lambda x: (x[0], x[2], x[1]))
 
 
