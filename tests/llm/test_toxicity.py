@@ -35,6 +35,19 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     assert n > 500 and hit >= 0.8 * (hit + missed) and false <= 0.01 * n
 
 
+def test_rarer_toxic_words_count_beside_very_common_ones(spark):
+    common = [f"bad{k:03} {k:03}bad awful" for k in range(300)]
+    texts = [(c, 1) for c in common * 15] + [("rotten", 1)] * 60 + [("a fine day", 0)] * 12_000
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)] + [(None, "rotten")] * 40, "doc_id long, text string")
+    index = tox.learn(docs, spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, toxic int"))
+    (hashes,) = (x[2] for x in word_slices(pa.array(["rotten bad007"])))
+    at = np.searchsorted(index.words, hashes)
+    assert np.array_equal(index.words[at], hashes)
+    assert np.allclose(index.idf[at], np.log((len(texts) + 40) / np.array([100, 15])) + 1)
+    (row,) = tox.with_toxicity(spark.createDataFrame([("so rotten",)], "text string"), index).collect()
+    assert row.toxicity.score > 0.9 and len(row.toxicity.examples) == tox.NEIGHBOURS
+
+
 @pytest.mark.parametrize("toxic", [[1, 0, None, 0, 1], [None] * 5])
 def test_odd_rows(spark, toxic):
     texts = ["You bad bad!", "fine day", None, "", "BAD. thing"]

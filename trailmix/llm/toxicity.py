@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from trailmix.llm.tables import table
 from trailmix.llm.words import PUNCTUATION, word_slices
 
-#: The most labelled texts learned from, words told apart by, and neighbours asked.
-EXAMPLES, TELLING_WORDS, NEIGHBOURS = 20_000, 256, 15
+#: The most labelled texts learned from, and neighbours asked.
+EXAMPLES, NEIGHBOURS = 20_000, 15
 #: Examples in a block of an inverted list.
 BLOCK = 128
-#: A word tells labels apart when its likelihood ratio statistic reaches this
-#: share of the best word's, and at least what chance gives one word in ten million.
-#: At least three of four texts with it must also be toxic.
-TELLING_SHARE, TELLING_LEAST = 0.05, 28.0
+#: A word tells labels apart when its likelihood ratio statistic reaches what
+#: chance gives one word in ten million. At least three of four texts with it
+#: must also be toxic.
+TELLING_LEAST = 28.0
 #: Words that begin with the same bytes share a stem.
 STEM_BYTES = 4
 
@@ -44,9 +44,8 @@ def _features(texts: pa.Array):
         yield row, np.stack([h, stems ^ np.uint64(1)], 1).ravel(), 2 * own
 
 
-def _telling_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and inverse document frequencies of the words whose presence
-    says most about the label; ``sample`` has ``text, toxic``."""
+def _telling_words(sample: DataFrame) -> np.ndarray:
+    """Hashes of all words whose presence tells the label, ascending; ``sample`` has ``text, toxic``."""
 
     def words(batches):
         for batch in batches:
@@ -58,7 +57,7 @@ def _telling_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     n, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not 0 < toxic < n:
-        return np.zeros(0, np.uint64), np.zeros(0)
+        return np.zeros(0, np.uint64)
     seen = sample.mapInArrow(words, "word long, toxic long").groupBy("word").agg(F.count(F.lit(1)).alias("all"), F.sum("toxic").alias("in_toxic"))
 
     def term(part, whole, share):
@@ -66,22 +65,45 @@ def _telling_words(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     a, k, p = F.col("in_toxic"), F.col("all"), toxic / n
     score = 2 * (term(a, k, F.lit(p)) + term(k - a, k, F.lit(1 - p)) + term(toxic - a, n - k, F.lit(p)) + term(n - toxic - k + a, n - k, F.lit(1 - p)))
-    top = seen.filter((a > k * p) & (4 * a >= 3 * k)).select("word", "all", score.alias("score")).orderBy(F.desc("score"), "word").limit(TELLING_WORDS).collect()
-    top = [r for r in top if r["score"] >= max(TELLING_LEAST, TELLING_SHARE * top[0]["score"])]
-    top.sort(key=lambda r: r["word"] % (1 << 64))
-    return np.array([r["word"] for r in top], np.int64).view(np.uint64), np.array([np.log(n / r["all"]) + 1 for r in top])
+    telling = seen.filter((a > k * p) & (4 * a >= 3 * k) & (score >= TELLING_LEAST)).select("word").collect()
+    return np.sort(np.array([r["word"] for r in telling], np.int64).view(np.uint64))
 
 
-def _vectors(texts: pa.Array, words: np.ndarray, idf: np.ndarray):
-    """Per text, the indices and unit-length weights of its telling words."""
+def _terms(texts: pa.Array, words: np.ndarray):
+    """``(offsets, terms)`` for each slice of the texts: the indices in ``words`` of
+    the telling words of its texts, and where those of each text begin."""
     bits = np.zeros(1 << 16, bool)
     bits[words & np.uint64(0xFFFF)] = True
     for _, h, own in _features(texts):
         at = np.flatnonzero(bits[h & np.uint64(0xFFFF)])
         term = np.minimum(np.searchsorted(words, h[at]), max(len(words) - 1, 0))
         real = words[term] == h[at] if len(words) else np.zeros(0, bool)
-        at, term = at[real], term[real]
-        cut = np.searchsorted(at, own)
+        yield np.searchsorted(at[real], own), term[real]
+
+
+def _rarity(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """Inverse document frequencies of the words over all of ``docs``."""
+    if not len(words):
+        return np.zeros(0)
+
+    def count(batches):
+        n, seen = 0, np.zeros(len(words), np.int64)
+        for batch in batches:
+            n += batch.num_rows
+            for cut, term in _terms(batch.column("text"), words):
+                text = np.repeat(np.arange(len(cut) - 1), np.diff(cut))
+                seen += np.bincount(np.unique(text * len(words) + term) % len(words), minlength=len(words))
+        some = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_pydict({"term": np.append(-1, some), "n": np.append(n, seen[some])})
+
+    found = docs.select(F.col("text").cast("string")).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
+    seen = {r["term"]: r["n"] for r in found}
+    return np.log(seen[-1] / np.array([seen[k] for k in range(len(words))])) + 1
+
+
+def _vectors(texts: pa.Array, words: np.ndarray, idf: np.ndarray):
+    """Per text, the indices and unit-length weights of its telling words."""
+    for cut, term in _terms(texts, words):
         for a, b in zip(cut[:-1].tolist(), cut[1:].tolist(), strict=True):
             terms, times = np.unique(term[a:b], return_counts=True)
             weights = (1 + np.log(times)) * idf[terms]
@@ -152,7 +174,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ExampleIndex:
     # Bounded by EXAMPLES, so it can be sent to every executor.
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
     sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).select("doc_id", "text", "toxic").checkpoint()
-    words, idf = _telling_words(sample)
+    words = _telling_words(sample)
+    idf = _rarity(docs, words)
 
     def vectors(batches):
         for batch in batches:
