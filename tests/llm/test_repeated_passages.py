@@ -56,6 +56,15 @@ def test_long_texts_have_the_same_anchors_in_pieces(monkeypatch):
     assert np.array_equal(parts[0], place) and np.array_equal(parts[1], key) and len(np.unique(parts[2])) == len(np.unique(around))
 
 
+def test_texts_that_end_near_a_piece_keep_their_last_anchors(monkeypatch):
+    text = np.random.default_rng(5).integers(97, 123, 2400).astype(np.uint8)
+    whole = {n: next(rp.anchors(text[:n])) for n in range(900, 2400)}
+    monkeypatch.setattr(rp, "PIECE", 1000)
+    for n, (place, key, _) in whole.items():
+        parts = [np.concatenate(c) for c in zip(*rp.anchors(text[:n]), strict=True)]
+        assert np.array_equal(parts[0], place) and np.array_equal(parts[1], key), n
+
+
 def test_strings_ordered_in_several_blocks(monkeypatch):
     r = np.random.default_rng(1)
     rows = [(k // 5, k, bool(r.integers(0, 2)), 100, bytes(r.integers(97, 99, 60).astype(np.uint8)) * 5) for k in range(300)]

@@ -76,7 +76,8 @@ class Hashes:
 
 def anchors(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """``(place, anchor hash, hash of the bytes around it)`` of all anchors of a text."""
-    for first in range(0, max(len(text) - LENGTH + 1, 0), PIECE):
+    stretches = max(len(text) - LENGTH + 1, 0)
+    for first in range(0, stretches, PIECE):
         low = max(first - AROUND, 0)
         piece = text[low : first + PIECE + AROUND]
         n = len(piece)
@@ -91,7 +92,8 @@ def anchors(text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             least = np.minimum(least[:-rest], least[rest:])
         at = (least & _PLACE).astype(np.int64)
         at = at[np.append(True, at[1:] != at[:-1])]
-        at = at[(at + low >= first) & (at + low < first + PIECE)]
+        # The last piece has the anchors up to the end of the text.
+        at = at[(at + low >= first) & ((at + low < first + PIECE) | (first + PIECE >= stretches))]
         start, end = np.maximum(at - REACH, 0), np.minimum(at + LENGTH, n)
         yield at + low, keys[at], mix(hashes(start, end) + (at - start).astype(np.uint64) * np.uint64(AROUND) + (end - at).astype(np.uint64))
 
