@@ -98,7 +98,7 @@ def _scored(cands: str):
     return F.transform(F.col(cands), score)
 
 
-def _best(scored: str):
+def _best(scored: str, tie_km: float):
     """Struct (d, id): least distance and the lowest city_id within the tie margin.
 
     The candidates are sorted once by (distance, id); a fold then walks the
@@ -110,7 +110,7 @@ def _best(scored: str):
     init = F.struct(first["d"].alias("d"), first["id"].alias("id"))
 
     def step(acc, e):
-        within = e["d"] <= acc["d"] * F.lit(1.0 + TIE_RELATIVE)
+        within = e["d"] <= acc["d"] * F.lit(1.0 + TIE_RELATIVE) + F.lit(tie_km)
         return F.struct(acc["d"].alias("d"), F.when(within & (e["id"] < acc["id"]), e["id"]).otherwise(acc["id"]).alias("id"))
 
     return F.aggregate(ordered, init, step)
@@ -123,6 +123,7 @@ def nearest_city(
     lon: str = "lon",
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     coarse_factors: tuple[float, ...] = (0.05, 0.5),
+    tie_km: float = 0.0,
 ) -> DataFrame:
     """Adds ``city_id, city_name, country_code, country_name, dist_km`` to ``points``.
 
@@ -131,7 +132,8 @@ def nearest_city(
     position take part. ``coarse_factors`` set the search radius of each grid
     level as multiples of the mean city spacing: check-ins lie close to cities,
     so a fine first level settles nearly every point with one or two
-    candidates. The factors affect speed only, never the result.
+    candidates. The factors affect speed only, never the result. Distances within
+    ``tie_km`` of the least one count as ties too.
     """
     vc = valid_cities(cities)
     n_cities = vc.count()
@@ -190,10 +192,10 @@ def nearest_city(
         df = df.withColumn(k, probe).join(maybe_broadcast(blocks), on=k, how="left")
         df = df.withColumn(s, _scored(c))
         d, b = f"_d{level}", f"_b{level}"
-        df = df.withColumn("_bst", _best(s))
+        df = df.withColumn("_bst", _best(s, tie_km))
         df = df.withColumn(d, F.col("_bst.d")).withColumn(b, F.col("_bst.id")).drop(c, s, k, "_bst")
         settled = F.col(d).isNotNull() & (
-            F.lit(2.0) * F.sin(F.col(d) * F.lit(1.0 + TIE_RELATIVE) / F.lit(2.0 * EARTH_RADIUS_KM)) + F.lit(1e-12) < F.lit(radius)
+            F.lit(2.0) * F.sin((F.col(d) * F.lit(1.0 + TIE_RELATIVE) + F.lit(tie_km)) / F.lit(2.0 * EARTH_RADIUS_KM)) + F.lit(1e-12) < F.lit(radius)
         )
         picks.append((settled, F.col(b)))
         open_rows = open_rows & ~F.coalesce(settled, F.lit(False))
@@ -211,7 +213,7 @@ def nearest_city(
         probe = F.when(open_rows, whole_key).otherwise(-F.lit(1) - F.pmod(F.xxhash64("_plat", "_plon"), F.lit(1 << 20)))
     df = df.withColumn(k, probe).join(maybe_broadcast(everything), on=k, how="left")
     df = df.withColumn(s, _scored(c))
-    best_all = _best(s)["id"]
+    best_all = _best(s, tie_km)["id"]
     chosen = F.when(picks[0][0], picks[0][1])
     for settled, b in picks[1:]:
         chosen = chosen.when(settled, b)

@@ -389,7 +389,11 @@ def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_home_city(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's most visited nearest city (ties to the lowest city id) and its share."""
-    loc = located(clean_rows(spark, folder), spark, folder)
+    return home_cities(located(clean_rows(spark, folder), spark, folder))
+
+
+def home_cities(loc: DataFrame) -> DataFrame:
+    """The same from check-ins that already have their nearest city."""
     pairs = loc.select("user_id", "checkin_id", "city_id", "city_name", "country_code").dropDuplicates(["user_id", "checkin_id", "city_id"])
     per_city = pairs.groupBy("user_id", "city_id").agg(
         F.count(F.lit(1)).alias("n_home"), F.first("city_name").alias("city_name"), F.first("country_code").alias("country_code")

@@ -1,6 +1,6 @@
 """Tab-separated text input and output.
 
-Tabs are the only syntax: quote marks are data (``quote=""``), so a text that
+Tabs and line feeds are the only syntax: quote marks are data, so a text that
 opens a quote and never closes it cannot swallow the following fields. The
 writer refuses fields holding a tab or a line break, since unquoted TSV has no
 way to represent them.
@@ -8,22 +8,11 @@ way to represent them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trailmix.sources.schemas import CHECKINS_RAW, CITIES, POSTS
-
-_READ_OPTIONS = {
-    "sep": "\t",
-    "quote": "",
-    "escape": "",
-    "comment": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0000",
-    "emptyValue": "",
-}
+from trailmix.sources.schemas import CHECKINS_RAW, CITIES, POSTS, TEXT_LINES, WORD_LIST
 
 _WRITE_OPTIONS = {
     "comment": "\u0001",  # or else a first field starting with # is quoted
@@ -43,78 +32,82 @@ _WRITE_OPTIONS = {
 }
 
 
-def _as_strings(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+#: The fields of each text feed, in file order. Ids that a feed lacks are added when it is read.
+TEXT_FIELDS = {
+    "checkins": list(CHECKINS_RAW.fields),
+    "cities": [f for f in CITIES.fields if f.name != "city_id"],
+    "posts": [f for f in POSTS.fields if f.name != "post_id"],
+    "positive_words": [f for f in WORD_LIST.fields if f.name != "line_no"],
+    "negative_words": [f for f in WORD_LIST.fields if f.name != "line_no"],
+    "text_lines": [f for f in TEXT_LINES.fields if f.name != "line_id"],
+}
 
 
-def _read_strings(spark: SparkSession, path: str, schema: T.StructType, mode: str) -> DataFrame:
-    return spark.read.options(**_READ_OPTIONS).option("header", "false").option("mode", mode).schema(_as_strings(schema)).csv(path)
+def read_fields(spark: SparkSession, path: str, fields: list[T.StructField], header: bool = False) -> DataFrame:
+    """Every field of a text file as written, one row per line.
 
+    With ``header``, every line equal to the tab-separated names is dropped, so headers
+    repeated by concatenated files go too. They are recognised by content, not position,
+    which works on every file and split. A line with another number of fields fails the read.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path)
+    names = [f.name for f in fields]
+    if header:
+        lines = lines.filter(F.col("value") != F.lit("\t".join(names)))
+    if len(names) == 1:  # a whole line is one field
+        return lines.toDF(*names)
+    parts = F.split("value", "\t", -1)
+    message = F.concat(F.lit(f"expected {len(names)} fields: "), F.substring("value", 1, 80))
+    checked = lines.select(F.when(F.size(parts) == len(names), parts).otherwise(F.raise_error(message).cast("array<string>")).alias("parts"))
+    return checked.select(*[F.col("parts")[k].alias(n) for k, n in enumerate(names)])
 
-def _typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Cast string fields to the declared types; a number that does not parse becomes null."""
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if not isinstance(f.dataType, T.StringType):
-            c = F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
-        cols.append(c.alias(f.name))
-    return df.select(*cols)
 
+def typed_fields(df: DataFrame, fields: list[T.StructField]) -> DataFrame:
+    """Cast text fields to the declared types; a number that does not parse becomes null."""
+    cast = lambda f: F.col(f.name) if isinstance(f.dataType, T.StringType) else F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})")
+    return df.select(*[cast(f).alias(f.name) for f in fields])
 
-def read_checkins_tsv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Raw check-ins from TSV with a header line. Every line equal to the header is
-    dropped, so headers repeated by concatenated files go too. ``utc_time`` stays
-    text; validation happens in the ingest step."""
-    raw = _read_strings(spark, path, CHECKINS_RAW, mode)
-    names = [f.name for f in CHECKINS_RAW.fields]
-    # The header is recognised by its content, not its position, so this works
-    # on every file and every partition without a driver-side first() call.
-    is_header = F.lit(True)
-    for n in names:
-        is_header = is_header & (F.col(n) == F.lit(n))
-    return _typed(raw.filter(~F.coalesce(is_header, F.lit(False))), CHECKINS_RAW)
 
+def read_checkins_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Raw check-ins from TSV with header lines. ``utc_time`` stays text; validation
+    happens in the ingest step."""
+    fields = TEXT_FIELDS["checkins"]
+    return typed_fields(read_fields(spark, path, fields, header=True), fields)
 
-def read_cities_tsv(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
+
+def read_cities_tsv(spark: SparkSession, path: str) -> DataFrame:
     """City gazetteer from headerless TSV: ``name, lat, lon, country_code, country_name, type``.
 
-    Files without an id column get ``city_id`` from a stable hash of the row, so
-    ties between cities at one point break the same way on every run.
+    ``city_id`` is a stable hash of the row, so ties between cities at one point break
+    the same way on every run.
     """
-    fields = [f for f in CITIES.fields if f.name != "city_id"]
-    schema = T.StructType(fields)
-    raw = _typed(_read_strings(spark, path, schema, mode), schema)
-    return raw.select(F.xxhash64(*[F.col(f.name) for f in fields]).alias("city_id"), *[f.name for f in fields])
+    fields = TEXT_FIELDS["cities"]
+    cities = typed_fields(read_fields(spark, path, fields), fields)
+    return cities.select(F.xxhash64(*cities.columns).alias("city_id"), "*")
 
 
-def read_posts_tsv(spark: SparkSession, path: str, mode: str = "FAILFAST", with_id: bool = False) -> DataFrame:
-    """Posts from headerless TSV; quote marks are data.
+def read_posts_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """Posts from headerless TSV with 13 fields (``epoch_ms`` first, no id).
 
-    The raw feed has 13 fields (``epoch_ms`` first, no id). Its ``post_id`` is a
-    stable hash of the whole line, so repeated deliveries of one post share an
-    id. ``with_id=True`` reads files that carry ``post_id`` as a first field.
+    ``post_id`` is a stable hash of the whole line, so repeated deliveries of one post
+    share an id.
     """
-    if with_id:
-        return _typed(_read_strings(spark, path, POSTS, mode), POSTS)
-    fields = [f for f in POSTS.fields if f.name != "post_id"]
-    schema = T.StructType(fields)
-    raw = _read_strings(spark, path, schema, mode)
-    ident = F.xxhash64(*[F.coalesce(F.col(f.name), F.lit("\u0000")) for f in fields]).alias("post_id")
-    return _typed(raw.select(ident.cast("string").alias("post_id"), *[f.name for f in fields]), POSTS)
+    fields = TEXT_FIELDS["posts"]
+    raw = read_fields(spark, path, fields)
+    ids = raw.select(F.xxhash64(*raw.columns).cast("string").alias("post_id"), "*")
+    return typed_fields(ids, POSTS.fields)
 
 
 def read_word_list_text(spark: SparkSession, path: str) -> DataFrame:
     """A word list with one entry per line, numbered from 1 in file order."""
-    lines = spark.read.text(path).withColumn("_pos", F.monotonically_increasing_id())
-    from pyspark.sql import Window
-
-    return lines.select(F.row_number().over(Window.orderBy("_pos")).cast("long").alias("line_no"), F.col("value").alias("word"))
+    lines = read_fields(spark, path, TEXT_FIELDS["positive_words"]).withColumn("_pos", F.monotonically_increasing_id())
+    # A word list is a small fixed table, so one task can number it.
+    return lines.select(F.row_number().over(Window.orderBy("_pos")).cast("long").alias("line_no"), "word")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file as ``line_id, line``; ids are unique, not consecutive."""
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+    return read_fields(spark, path, TEXT_FIELDS["text_lines"]).select(F.monotonically_increasing_id().alias("line_id"), "line")
 
 
 class UnsafeFieldError(ValueError):
