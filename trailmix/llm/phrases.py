@@ -36,6 +36,8 @@ FILTER = 27
 COMMON, PARTS = 1024, 64
 #: Entries that a task merges before it passes its stripes on.
 HELD = 1 << 19
+#: Phrases of a language are ranked in so many groups before the best of each are ranked together.
+GROUPS = 256
 
 #: 1 between words, 2 between pieces.
 _GAPS = np.zeros(256, np.uint8)
@@ -43,7 +45,8 @@ _GAPS[[9, 32]] = 1
 _GAPS[[*range(10, 14), *b".,;:!?"]] = 2
 
 _STRIPES = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("start", pa.list_(pa.int64())), ("next", pa.list_(pa.int64())), ("n", pa.list_(pa.int64()))])
-_STRIPES_SQL = "key long, lang string, start array<long>, next array<long>, n array<long>"
+#: Between tasks a stripe travels as the numbers of ``start``, ``next`` and ``n`` in a row.
+_PACKED = "key long, lang string, stripe binary"
 
 
 class Words(NamedTuple):
@@ -141,6 +144,36 @@ def merged(stripes: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(key), *kept.columns, *lists], schema=_STRIPES)
 
 
+def _packed(stripes: pa.Table) -> Iterator[pa.RecordBatch]:
+    start, follow, n = (stripes.column(c).combine_chunks() for c in ("start", "next", "n"))
+    size, many = np.diff(start.offsets.to_numpy()), np.diff(follow.offsets.to_numpy())
+    ends = np.cumsum(size + 2 * many)
+    out = np.empty(ends[-1] if len(ends) else 0, np.int64)
+    at = ends - size - 2 * many
+    for lengths, values in ((size, start), (many, follow), (many, n)):
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        out[np.repeat(at, lengths) + within] = values.flatten().to_numpy()
+        at = at + lengths
+    offsets = np.concatenate([[0], 8 * ends]).astype(np.int32)
+    stripe = pa.Array.from_buffers(pa.binary(), stripes.num_rows, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+    yield from pa.table({"key": stripes.column("key"), "lang": stripes.column("lang"), "stripe": stripe}).to_batches(4096)
+
+
+def _unpacked(batch: pa.RecordBatch, size: int) -> pa.Table:
+    """Stripes whose beginnings have ``size`` words."""
+    raw = batch.column("stripe").to_pylist()
+    numbers = np.frombuffer(b"".join(raw), np.int64)
+    many = (np.array([len(r) for r in raw], np.int64) // 8 - size) // 2
+    at = np.cumsum(size + 2 * many) - size - 2 * many
+    lists = []
+    for lengths in (np.full(len(raw), size), many, many):
+        within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        lists.append(pa.ListArray.from_arrays(offsets, pa.array(numbers[np.repeat(at, lengths) + within])))
+        at = at + lengths
+    return pa.Table.from_arrays([batch.column("key"), batch.column("lang"), *lists], schema=_STRIPES)
+
+
 def _entries(t: pa.Table) -> int:
     return sum(len(c.flatten()) for c in t.column("next").chunks)
 
@@ -175,16 +208,16 @@ def _stripes(size: int, bits, common):
                 held = [merged(pa.concat_tables(held))]
                 entries = _entries(held[0])
                 if entries > HELD // 2:
-                    yield from held[0].to_batches(4096)
+                    yield from _packed(held[0])
                     held, entries = [], 0
         if held:
-            yield from merged(pa.concat_tables(held)).to_batches(4096)
+            yield from _packed(merged(pa.concat_tables(held)))
 
     return run
 
 
-def _frequent(least: int):
-    """``lang, phrase, n`` from stripes that arrive in order of their keys."""
+def _frequent(least: int, size: int):
+    """``lang, phrase, n`` of ``size`` words from stripes that arrive in order of their keys."""
 
     def found(t: pa.Table) -> pa.RecordBatch:
         nexts = t.column("next").combine_chunks()
@@ -199,7 +232,7 @@ def _frequent(least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = _STRIPES.empty_table()
         for batch in batches:
-            t = merged(pa.concat_tables([last, pa.Table.from_batches([batch]).cast(_STRIPES)]))
+            t = merged(pa.concat_tables([last, _unpacked(batch, size - 1)]))
             # The last key may go on in the next batch.
             last = t.slice(max(t.num_rows - 1, 0)).take(pa.array(range(min(t.num_rows, 1))))
             yield found(t.slice(0, max(t.num_rows - 1, 0)).combine_chunks())
@@ -250,8 +283,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, longest: int = 4) -> tupl
         shorter = stored(_hashed(found[-1]), "hashes")
         common = [r["hash"] for r in shorter.filter(F.col("n") * COMMON > total).select("hash").collect()]
         bits = context.broadcast(_bits(shorter))
-        stripes = texts.mapInArrow(_stripes(size, bits, np.array(common, np.int64).view(np.uint64)), _STRIPES_SQL)
-        found.append(stored(stripes.repartition("key").sortWithinPartitions("key").mapInArrow(_frequent(least), "lang string, phrase array<long>, n long"), f"phrases-{size}"))
+        stripes = texts.mapInArrow(_stripes(size, bits, np.array(common, np.int64).view(np.uint64)), _PACKED)
+        found.append(stored(stripes.repartition("key").sortWithinPartitions("key").mapInArrow(_frequent(least, size), "lang string, phrase array<long>, n long"), f"phrases-{size}"))
         bits.destroy()
     every = found[0]
     for more in found[1:]:
@@ -287,7 +320,9 @@ def collocations(docs: DataFrame, least: int = 30, longest: int = 4, first: int
 
     # Spelling only matters between equals, so it is looked up for the best alone.
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"))
-    top = scored.withColumn("rank", F.rank().over(best)).filter(F.col("rank") <= first)
+    group = F.pmod(F.xxhash64("phrase"), F.lit(GROUPS))
+    some = scored.withColumn("rank", F.rank().over(Window.partitionBy("lang", group).orderBy(F.desc("score"), F.desc("a")))).filter(F.col("rank") <= first)
+    top = some.withColumn("rank", F.rank().over(best)).filter(F.col("rank") <= first)
     spelt = top.select("*", F.posexplode("phrase").alias("at", "id")).join(words.select("id", "word"), "id")
     spelt = spelt.groupBy("lang", "phrase", "a", "l", "r", "score").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("parts"))
     spelt = spelt.withColumn("phrase", F.array_join(F.transform("parts", lambda x: x["word"]), " "))
