@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from trailmix.llm import jaccard_join
 from trailmix.llm.jaccard_join import near_duplicates
 
 
@@ -57,6 +58,36 @@ def test_groups_match_brute_force(spark, seed):
     assert got == brute(rows)
 
 
+def test_texts_around_a_common_passage(spark, monkeypatch):
+    """Texts of 16 to 24 shingles that share 16: only the shortest link, and few others are compared."""
+    compared = []
+    possible = jaccard_join.possible
+    monkeypatch.setattr(jaccard_join, "possible", lambda pairs, *rest: compared.append(pairs.count()) or possible(pairs, *rest))
+    passage = " ".join(f"p{k}" for k in range(20))
+    many = {}
+    for n in (150, 300):
+        rows = [(k, f"{passage} " + " ".join(f"{k}w{j}" for j in range(4 + k % 5 if k > 8 else k))) for k in range(n)]
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == brute(rows)
+        many[n] = sum(compared)
+        compared.clear()
+    assert many[300] <= 2 * many[150] + 20 and many[300] <= 600
+
+
+def test_near_copies_of_each_other(spark):
+    """A large group in which many pairs are too far apart to link."""
+    r = random.Random(7)
+    base = [f"b{k}" for k in range(60)]
+    rows = []
+    for k in range(400):
+        copy = list(base)
+        for at in r.sample(range(60), r.choice([0, 1, 2, 2, 3])):
+            copy[at] = f"{k}x{at}"
+        rows.append((k, " ".join(copy)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == brute(rows)
+
+
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     text = "a b c d e f g h"
     df = spark.createDataFrame([(2, text, 1), (2, text, 1), (1, text, 2), (None, text, 3), (None, None, 4)], "doc_id long, text string, n int")

@@ -10,9 +10,12 @@ enough must share the first elements of that order:
 - the size that parts them is the one with the least cost over all sets: keys
   enumerated against list entries read.
 
-Lists never become all pairs of their members. Each member is first compared
-with the first of one of its lists, then with the first of each list where that has
-another group; only members of groups still apart are compared further. Equal sets are one set throughout.
+Lists never become all pairs of their members. The place of a shared element in a set
+says how many more the set can share, and so how large a partner may be. Members that
+rule each other out that way are never compared; of texts that only share a common
+passage, these are all. The others are first compared with one member of one of their
+lists, then with one of each list where it has another group, three times over; only
+members of groups still apart are compared further. Equal sets are one set throughout.
 
 Null and empty texts have no shingles and link with nothing. Rows may repeat:
 equal ids are one document each time they occur, rows without an id are
@@ -39,6 +42,8 @@ CELLS = 1 << 18
 LIGHT_MOST = 64
 #: The doublings of the largest table of bins.
 BINS = 16
+#: How often each list compares its members with one of them before it compares those still apart.
+ROUNDS = 3
 #: Up to this many document ids are sent to the tasks that read the texts; above it the texts are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -117,17 +122,27 @@ def light_boundary(sets: DataFrame) -> int:
 
 
 def _keys(sets: DataFrame, light: int, percent: int) -> DataFrame:
-    """``key, doc_id, n``: pairs of leading shingles for sets up to ``light``,
-    single ones for larger sets and for those near enough in size to link with one."""
+    """``key, doc_id, n, most``: pairs of leading shingles for sets up to ``light``,
+    single ones for larger sets and for those near enough in size to link with one.
+
+    If a key holds the first elements that two sets share, all others come after it in both
+    sets. ``most`` is the size of the largest partner for which the rest is enough.
+    """
     single_from = (percent * (light + 1) + 99) // 100
-    lead = F.col("lead")
-    pairs = F.flatten(F.transform(lead, lambda x, i: F.transform(F.slice(lead, i + 2, F.size(lead)), lambda y: F.xxhash64(F.least(x, y), F.greatest(x, y)))))
-    none = F.array().cast("array<long>")
+    lead, n = F.col("lead"), F.col("n")
+    entry = lambda key, shared: F.struct(key.alias("key"), (F.floor(shared * (100 + percent) / percent) - n).alias("most"))
+    pair = lambda x, i: F.transform(F.slice(lead, i + 2, F.size(lead)), lambda y, j: entry(F.xxhash64(F.least(x, y), F.greatest(x, y)), n - i - j))
+    none = F.array().cast("array<struct<key: bigint, most: bigint>>")
     keys = F.concat(
-        F.when(F.col("n") <= light, pairs).otherwise(none),
-        F.when(F.col("n") >= single_from, F.slice(lead, 1, F.greatest(F.size(lead) - 1, F.lit(1)))).otherwise(none),
+        F.when(n <= light, F.flatten(F.transform(lead, pair))).otherwise(none),
+        F.when(n >= single_from, F.transform(F.slice(lead, 1, F.greatest(F.size(lead) - 1, F.lit(1))), lambda x, i: entry(x, n - i))).otherwise(none),
     )
-    return sets.select(F.explode(keys).alias("key"), "doc_id", "n")
+    return sets.select(F.inline(keys), "doc_id", "n")
+
+
+def _size_class(n) -> F.Column:
+    """Sizes that differ by about two percent or less share a class."""
+    return F.floor(F.log(n) * 50)
 
 
 def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -193,33 +208,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = stored(firsts.select("doc_id", "n", "lead", "bins"), "firsts")
 
     by_key = Window.partitionBy("key")
-    lists = _keys(firsts, light_boundary(sets), percent).select(
-        "*", F.count(F.lit(1)).over(by_key).alias("members"), F.min("doc_id").over(by_key).alias("hub")
-    )
-    lists = stored(lists.filter("members > 1").drop("members"), "lists")
+    member = lambda *order: F.min(F.struct(*order, "doc_id", "n", "most")).over(by_key)
+    lists = _keys(firsts, light_boundary(sets), percent).select("*", F.count(F.lit(1)).over(by_key).alias("members"), F.min("n").over(by_key).alias("least"), member().alias("hub"))
+    lists = stored(lists.filter((F.col("members") > 1) & (F.col("most") >= F.col("least"))).drop("members", "least"), "lists")
+    fits = (F.col("n") <= F.col("hub.most")) & (F.col("hub.n") <= F.col("most"))
 
     def linked_among(pairs: DataFrame) -> DataFrame:
         return stored(verified(stored(possible(pairs, firsts, percent), "possible"), texts, size, percent), "links")
 
     def mixed(lists: DataFrame, links: DataFrame) -> DataFrame:
-        """Lists whose members are not all in one group yet, with each member's and the hub's group."""
+        """Lists whose members are not all in one group yet, with each member's group."""
         groups = link_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-        lists = lists.join(groups, "doc_id", "left").select("key", "doc_id", "n", "hub", F.coalesce("component", "doc_id").alias("group"))
-        low, high, first = F.min("group").over(by_key), F.max("group").over(by_key), F.min(F.struct("doc_id", "group")).over(by_key)
-        lists = lists.select("*", low.alias("low"), high.alias("high"), first["group"].alias("hub_group")).filter("low != high")
-        return stored(lists.drop("low", "high"), "mixed")
+        lists = lists.join(groups, "doc_id", "left").select("key", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("group"))
+        return stored(lists.select("*", F.min("group").over(by_key).alias("low"), F.max("group").over(by_key).alias("high")).filter("low != high").drop("low", "high"), "mixed")
 
     # One comparison per text settles most groups, however many lists they share.
-    members = lists.filter("doc_id != hub")
-    links = linked_among(members.groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"))
-    lists = mixed(lists, links)
-    links = links.union(linked_among(lists.filter("group != hub_group").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()))
+    first = lists.filter((F.col("doc_id") != F.col("hub.doc_id")) & fits).groupBy(F.col("doc_id").alias("b")).agg(F.min("hub.doc_id").alias("a"))
+    links = linked_among(first.select("a", "b"))
     lists = mixed(lists, links)
-    x, y = lists.alias("x"), lists.alias("y")
-    near = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.group") != F.col("y.group")) & near & (F.col("x.doc_id") != F.col("x.hub")))
-    rest = rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()
-    links = links.union(linked_among(rest))
+    for k in range(ROUNDS):
+        pairs = lists.withColumn("hub", member(F.xxhash64("doc_id", F.lit(k)).alias("order"), "group")).filter((F.col("group") != F.col("hub.group")) & fits)
+        links = links.union(linked_among(pairs.select(F.least("hub.doc_id", "doc_id").alias("a"), F.greatest("hub.doc_id", "doc_id").alias("b")).distinct()))
+        lists = mixed(lists, links)
+    # The larger set of a pair looks for the sizes that it can link with.
+    low, high = F.ceil(F.col("n") * percent / 100), F.least("n", "most")
+    large = lists.filter(low <= high).select("*", F.explode(F.sequence(_size_class(low), _size_class(high))).alias("class"))
+    x, y = lists.withColumn("class", _size_class("n")).alias("x"), large.alias("y")
+    apart = (F.col("x.group") != F.col("y.group")) & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id"))
+    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class") == F.col("y.class")) & apart & (F.col("x.n") <= F.col("y.most")) & (F.col("y.n") <= F.col("x.most")))
+    links = links.union(linked_among(rest.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct()))
 
     groups = link_components(links, "a", "b").select(F.col("node").alias("first"), "component")
     known = sets.select("doc_id", F.col("n").alias("n_shingles"), "n", "same_a", "same_b")
