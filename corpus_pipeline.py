@@ -17,31 +17,47 @@ from trailmix.llm.tokens import vocabulary
 from trailmix.session import work_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: whole documents by their place, since ids may be missing or repeat.
+    A written table gives every row the same number each time it is read."""
+    return docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that are closer to harmless labelled examples than to toxic ones."""
+    """Documents that are closer to harmless labelled examples than to toxic ones.
+    Those without text are kept unless most labelled examples are toxic."""
     index = toxicity.learn(docs, table(spark, folder, "labels"))
-    return toxicity.with_toxicity(docs, index).filter("toxicity.score < 0.5").select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"), "text")
+    return toxicity.with_toxicity(whole, index).filter("toxicity.score < 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document of least id of each group of near duplicates, once; documents without an id stay."""
-    firsts = jaccard_join.near_duplicates(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.filter("doc_id is null"))
+    """One document of each group of near duplicates: that of least id, and of equal ids
+    the first. Documents without an id come last, those without words are all kept."""
+    rows = _numbered(docs)
+    groups = jaccard_join.near_duplicates(rows.select("row", "doc.text"), "row").select(F.col("doc_id").alias("row"), "component_id")
+    ids = rows.select("row", "doc.doc_id").join(groups, "row")
+    kept = ids.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    return rows.join(kept.select("row"), "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    found = decontamination.contaminated(docs, table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of the benchmark, those without text included."""
+    rows = _numbered(docs)
+    found = decontamination.contaminated(rows.select(F.col("row").alias("doc_id"), "doc.text"), table(spark, folder, "benchmark"))
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def mask_identifiers(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Personal data replaced by its kind; ``n_chars`` follows the new text."""
-    return docs.withColumn("text", pii.masked("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Personal data replaced by its kind; a column ``n_chars`` follows the new text.
+    Null and empty texts stay as they are."""
+    out = docs.withColumn("text", pii.masked("text"))
+    return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents, each piece with its place in a training sequence."""
+    """Token ids of all documents, each piece with its place in a training sequence. A
+    document without text is its end mark alone; ids are passed on as they are."""
     return packing.pack(packing.token_pieces(docs, vocabulary()))
 
 
