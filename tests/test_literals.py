@@ -99,13 +99,17 @@ POLARITY_CASES = [
 ]
 
 
-@pytest.mark.parametrize("limit", [se.DEFAULT_SET_LIMIT, 0])
-def test_polarity(spark, limit):
-    lex = se.lexicon_entries(b.words(spark, ["good", "great", "fine"]), b.words(spark, ["bad", "fine", "so-so"]))
+@pytest.mark.parametrize("more", [0, 250_000])
+def test_polarity(spark, more):
+    """Long lists score like short ones, and a post delivered twice like one delivered once."""
+    letters = spark.range(more).select((F.col("id") + 1).alias("line_no"), F.translate(F.concat(F.lit("0"), F.col("id").cast("string")), "0123456789", "qrstuvwxyz").alias("word"))
+    good = b.words(spark, ["good", "great", "fine"]).union(letters)
+    lex = se.lexicon_entries(good, b.words(spark, ["bad", "fine", "so-so"]))
     posts = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(POLARITY_CASES)], "post_id long, text string")
     for drop_last, col in [(False, 1), (True, 2)]:
-        scored = se.with_polarity(se.with_tokens(posts, drop_last=drop_last), lex, set_limit=limit)
-        got = dict(scored.select("post_id", "polarity").collect())
+        rows = se.with_polarity(se.with_tokens(posts.union(posts), drop_last=drop_last), lex).select("post_id", "polarity").collect()
+        got = dict(rows)
+        assert len(rows) == 2 * len(got) == 2 * len(set(rows))
         assert [got[i] for i in range(len(POLARITY_CASES))] == [c[col] for c in POLARITY_CASES]
 
 
@@ -164,6 +168,21 @@ def test_tsv_writer_rejects_tabs(spark, tmp_path):
         write_tsv(df, str(tmp_path / "out"))
 
 
+def test_tsv_parts_follow_each_other_under_one_header(spark, tmp_path):
+    from trailmix.sources.tsv import write_tsv
+
+    df = spark.range(5000).select((F.col("id") % 7).alias("k"), (5000 - F.col("id")).alias("n"), F.when(F.col("id") > 9, F.lit("#x")).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_tsv(df, str(tmp_path / "out"), columns=["text", "n"], header=["a", "b"], order=["k", "n"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    lines = "".join(p.read_text() for p in parts).splitlines()
+    want = sorted((k % 7, 5000 - k, "#x" if k > 9 else "") for k in range(5000))
+    assert len(parts) > 1 and lines == ["a\tb", *[f"{t}\t{n}" for _, n, t in want]]
+
+
 def test_min_distance_threshold_and_top_k_ties(spark):
     st = spark.createDataFrame(
         [("a", 4, 49.999), ("b", 4, 50.0)] + [(f"t{i:03d}", 1, 60.0) for i in range(101)],

@@ -146,11 +146,9 @@ def _corpus(spark):
     return se.with_polarity(se.with_tokens(df), lex), lex
 
 
-def test_without_entries_same_on_both_paths(spark):
+def test_without_entries(spark):
     scored, lex = _corpus(spark)
     a = {r.post_id: r.words for r in pm.without_entries(scored, lex).collect()}
-    bb = {r.post_id: r.words for r in pm.without_entries(scored, lex, set_limit=0).collect()}
-    assert a == bb
     assert a[1] == ["sunny", "day"] and a[9] == ["day"]
 
 

@@ -23,30 +23,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmix.operators.sentiment import DEFAULT_SET_LIMIT, matchable, word_sets
+from trailmix.operators.sentiment import word_sets
 
 DEFAULT_FEATURES = 1 << 18
 DEFAULT_SMOOTHING = 1.0
 
 
-def without_entries(posts: DataFrame, lexicon: DataFrame, key: str = "post_id", set_limit: int = DEFAULT_SET_LIMIT) -> DataFrame:
-    """Adds ``words``: ``tokens`` without any matchable word-list entry.
-
-    A list of checked, bounded size is applied in each task as a hash set. A
-    larger list is joined on the token; the remaining tokens are gathered back
-    per post in their original order.
-    """
-    sets = word_sets(lexicon, set_limit)
-    if sets is not None:
-        listed = sorted(set(sets[0]) | set(sets[1]))
-        if not listed:
-            return posts.withColumn("words", F.col("tokens"))
-        return posts.withColumn("words", F.filter("tokens", lambda t: ~t.isin(listed)))
-    lex = lexicon.filter(matchable()).select(F.col("word").alias("_tok"))
-    kept = posts.select(key, F.posexplode("tokens").alias("_pos", "_tok")).join(lex, on="_tok", how="left_anti")
-    words = kept.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("_pos", "_tok"))).alias("_w"))
-    words = words.select(key, F.transform("_w", lambda e: e["_tok"]).alias("words"))
-    return posts.join(words, on=key, how="left").withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
+def without_entries(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Adds ``words``: ``tokens`` without any matchable word-list entry."""
+    positive, negative = word_sets(lexicon)
+    listed = sorted({*positive, *negative})
+    return posts.withColumn("words", F.filter("tokens", lambda t: ~t.isin(listed)) if listed else F.col("tokens"))
 
 
 def labelled(scored: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ US_COUNTRY = "United States"
 CITY_PLACE = "city"
 ENGLISH = "en"
 
-# Above this many matchable entries, polarity uses a join instead of an
-# in-task hash set.
-DEFAULT_SET_LIMIT = 200_000
+# Word lists are fixed tables of some thousand entries, sent whole to every task. A longer
+# one than this is some other table.
+MOST_ENTRIES = 5_000_000
 
 
 def lexicon_entries(positive: DataFrame, negative: DataFrame) -> DataFrame:
@@ -56,17 +56,11 @@ def with_tokens(posts: DataFrame, text: str = "text", drop_last: bool = False) -
     return posts.withColumn("tokens", letter_tokens(text, drop_last)).withColumn("n_tokens", F.size("tokens").cast("int"))
 
 
-def word_sets(lexicon: DataFrame, limit: int) -> tuple[list[str], list[str]] | None:
-    """The matchable positive and negative entries, if there are at most ``limit``.
-
-    The lists are fixed-size dimension data; their size is checked before they
-    are brought to the driver and shipped to tasks as hash sets.
-    """
-    m = lexicon.filter(matchable())
-    n = m.count()
-    if n > limit:
-        return None
-    rows = m.select("word", "is_pos", "is_neg").collect()
+def word_sets(lexicon: DataFrame) -> tuple[list[str], list[str]]:
+    """The positive and the negative entries that a token can equal."""
+    rows = lexicon.filter(matchable()).select("word", "is_pos", "is_neg").limit(MOST_ENTRIES + 1).collect()
+    if len(rows) > MOST_ENTRIES:
+        raise ValueError(f"the word lists have more than {MOST_ENTRIES} entries")
     return [r.word for r in rows if r.is_pos], [r.word for r in rows if r.is_neg]
 
 
@@ -77,37 +71,12 @@ def _count_in(tokens: F.Column, words: list[str]) -> F.Column:
     return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("int")
 
 
-def with_polarity(
-    posts: DataFrame,
-    lexicon: DataFrame,
-    tokens: str = "tokens",
-    key: str = "post_id",
-    set_limit: int = DEFAULT_SET_LIMIT,
-) -> DataFrame:
+def with_polarity(posts: DataFrame, lexicon: DataFrame, tokens: str = "tokens") -> DataFrame:
     """Adds ``n_pos, n_neg, polarity`` to posts that already carry ``tokens``.
 
-    With a word list of checked, bounded size, each task counts hits with a
-    hash set and nothing is shuffled. Larger lists are joined on the token and
-    summed per ``key``; rows sharing ``key`` must carry the same tokens.
+    Each row is scored by itself, in the task that reads it, so repeated posts and
+    streams need no key and nothing is shuffled.
     """
-    sets = word_sets(lexicon, set_limit)
-    if sets is not None:
-        pos, neg = sets
-        out = posts.withColumn("n_pos", _count_in(F.col(tokens), pos)).withColumn("n_neg", _count_in(F.col(tokens), neg))
-    else:
-        lex = lexicon.filter(matchable()).select(F.col("word").alias("_tok"), "is_pos", "is_neg")
-        hits = (
-            posts.select(key, F.explode(tokens).alias("_tok"))
-            .join(lex, on="_tok")
-            .groupBy(key)
-            .agg(
-                F.sum(F.col("is_pos").cast("int")).cast("int").alias("n_pos"),
-                F.sum(F.col("is_neg").cast("int")).cast("int").alias("n_neg"),
-            )
-        )
-        out = (
-            posts.join(hits, on=key, how="left")
-            .withColumn("n_pos", F.coalesce("n_pos", F.lit(0)))
-            .withColumn("n_neg", F.coalesce("n_neg", F.lit(0)))
-        )
+    pos, neg = word_sets(lexicon)
+    out = posts.withColumn("n_pos", _count_in(F.col(tokens), pos)).withColumn("n_neg", _count_in(F.col(tokens), neg))
     return out.withColumn("polarity", F.signum(F.col("n_pos") - F.col("n_neg")).cast("int"))

@@ -16,10 +16,9 @@ from trailmix.operators import checkins as ck
 from trailmix.operators import sessions as ss
 from trailmix.operators.cities import rejected_cities, valid_cities
 from trailmix.operators.nearest import nearest_city
-from trailmix.plans.checkin_jobs import MIN_REPORT_CHECKINS, MIN_SESSION_KM, TOP_SESSIONS
+from trailmix.plans.checkin_jobs import MIN_REPORT_CHECKINS, MIN_SESSION_KM, TOP_SESSIONS, export_sessions
 from trailmix.session import work_path
 from trailmix.sources.tables import read_table
-from trailmix.sources.tsv import write_tsv
 
 
 def checkin_analysis_entry(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -62,22 +61,7 @@ def checkin_analysis_entry(spark: SparkSession, folder: str, out_dir: str | None
         stats.filter(F.col("n_checkins") >= MIN_REPORT_CHECKINS).select("session_id", "n_checkins", F.col("anchor_km").alias("distance_km")),
     )
     top = save("top_sessions", ss.top_k(stats, "anchor_km", TOP_SESSIONS, MIN_SESSION_KM, extra=("user_id",)))
-    export = (
-        valid.join(F.broadcast(top.select("session_id", "session_rank")), "session_id")
-        .orderBy("session_rank", "utc_time", "checkin_id")
-        .select(
-            "checkin_id",
-            "user_id",
-            "session_id",
-            F.date_format("local_time", "yyyy-MM-dd HH:mm:ss").alias("time"),
-            "lat",
-            "lon",
-            "category",
-            "subcategory",
-            "session_rank",
-        )
-    )
     export_path = f"{out}/longest_sessions_tsv"
-    write_tsv(export, export_path)
+    export_sessions(valid, top.select("session_id", "session_rank"), export_path)
     written.append(("longest_sessions_tsv", top.agg(F.sum("n_checkins")).first()[0] or 0, export_path))
     return spark.createDataFrame(written, "output string, n_rows long, path string")

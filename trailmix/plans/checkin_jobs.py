@@ -27,6 +27,9 @@ MIN_SESSION_KM = 50.0
 TOP_SESSIONS = 100
 # Sessions need at least this many check-ins to enter the distance reports.
 MIN_REPORT_CHECKINS = 4
+# Columns and row order of the exported sessions.
+EXPORT_COLUMNS = ["checkin_id", "user_id", "session_id", "time", "lat", "lon", "category", "subcategory", "session_rank"]
+EXPORT_ORDER = ["session_rank", "utc_time", "checkin_id"]
 
 
 # --- inputs -----------------------------------------------------------------
@@ -285,20 +288,14 @@ def longest_sessions_export(
     # The ranking holds at most ``k`` rows: it is computed once, and the small
     # list is broadcast to pick the sessions' rows.
     top = spark.createDataFrame(ranked.collect(), ranked.schema)
-    picked = rows.join(F.broadcast(top), on="session_id", how="inner")
-    out = picked.orderBy("session_rank", "utc_time", "checkin_id").select(
-        "checkin_id",
-        "user_id",
-        "session_id",
-        F.date_format("local_time", "yyyy-MM-dd HH:mm:ss").alias("time"),
-        "lat",
-        "lon",
-        "category",
-        "subcategory",
-        "session_rank",
-    )
-    write_tsv(out, out_path or work_path(spark, "exports", "longest_sessions"))
-    return out
+    return export_sessions(rows, top, out_path or work_path(spark, "exports", "longest_sessions"))
+
+
+def export_sessions(rows: DataFrame, top: DataFrame, path: str) -> DataFrame:
+    """Write the rows of ranked sessions (a short list of ``session_id, session_rank``) in order."""
+    picked = rows.join(F.broadcast(top), "session_id").withColumn("time", F.date_format("local_time", "yyyy-MM-dd HH:mm:ss"))
+    write_tsv(picked, path, columns=EXPORT_COLUMNS, order=EXPORT_ORDER)
+    return picked.orderBy(*EXPORT_ORDER).select(*EXPORT_COLUMNS)
 
 
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:

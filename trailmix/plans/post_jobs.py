@@ -139,9 +139,11 @@ def sentiment_report(spark: SparkSession, folder: str, out_path: str | None = No
         "weekday",
         tf.weekday_name("weekday").alias("weekday_name"),
         "sentiment",
-    ).orderBy("city", "weekday", "place_name")
-    write_tsv(out.select("city", "weekday_name", "sentiment"), out_path or work_path(spark, "exports", "sentiment_report"), header=SENTIMENT_REPORT_HEADER)
-    return out
+    )
+    order = ["city", "weekday", "place_name"]
+    path = out_path or work_path(spark, "exports", "sentiment_report")
+    write_tsv(out, path, columns=["city", "weekday_name", "sentiment"], header=SENTIMENT_REPORT_HEADER, order=order)
+    return out.orderBy(*order)
 
 
 def city_weekday_sentiment_counts(spark: SparkSession, folder: str) -> DataFrame:

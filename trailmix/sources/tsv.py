@@ -14,24 +14,6 @@ from pyspark.sql import types as T
 
 from trailmix.sources.schemas import CHECKINS_RAW, CITIES, POSTS, TEXT_LINES, WORD_LIST
 
-_WRITE_OPTIONS = {
-    "comment": "\u0001",  # or else a first field starting with # is quoted
-    "sep": "\t",
-    "quote": "",
-    "escape": "",
-    "quoteAll": "false",
-    "escapeQuotes": "false",
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss",
-    "dateFormat": "yyyy-MM-dd",
-    "lineSep": "\n",
-}
-
-
 #: The fields of each text feed, in file order. Ids that a feed lacks are added when it is read.
 TEXT_FIELDS = {
     "checkins": list(CHECKINS_RAW.fields),
@@ -130,21 +112,23 @@ def _guarded(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_tsv(df: DataFrame, path: str, header: list[str] | None = None, single_file: bool = True) -> None:
-    """Write ``df`` as tab-separated text with a header line, replacing earlier output.
+def write_tsv(df: DataFrame, path: str, columns: list[str] | None = None, header: list[str] | None = None, order: list[str] | None = None) -> None:
+    """Write ``columns`` of ``df`` (all by default) as tab-separated text in ``order``,
+    replacing earlier output.
 
-    ``header`` renames the columns in the header line. Nulls are written empty.
-    A field holding a tab or a line break fails the write with
-    ``UnsafeFieldError``. ``single_file`` gathers the rows into one part file,
-    for small reports whose row order matters; the rows must already be sorted.
+    ``header`` renames the columns in the header line. Nulls are written empty. A field
+    holding a tab or a line break fails the write with ``UnsafeFieldError``. Several tasks
+    write part files that follow each other in order; the header line sorts before all
+    rows, so it stands once, at the top of the first.
     """
-    out = _guarded(df)
-    if header is not None:
-        out = out.toDF(*header)
-    if single_file:
-        out = out.coalesce(1)
+    columns = columns or df.columns
+    text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns]
+    keys = [F.col(c).alias(f"key_{k}") for k, c in enumerate(order or columns)]
+    rows = _guarded(df).select(F.lit(1).alias("body"), *keys, F.concat_ws("\t", *text).alias("value"))
+    top = df.sparkSession.createDataFrame([(0, "\t".join(header or columns))], "body int, value string")
+    lines = rows.unionByName(top, allowMissingColumns=True).orderBy("body", *[f"key_{k}" for k in range(len(keys))])
     try:
-        out.write.mode("overwrite").options(**_WRITE_OPTIONS).option("header", "true").csv(path)
+        lines.select("value").write.mode("overwrite").text(path)
     except Exception as err:
         if _UNSAFE_MARK in str(err):
             raise UnsafeFieldError(str(err).split(_UNSAFE_MARK, 1)[1].split("\n", 1)[0].strip()) from None
