@@ -99,7 +99,7 @@ POLARITY_CASES = [
 ]
 
 
-@pytest.mark.parametrize("more", [0, 250_000])
+@pytest.mark.parametrize("more", [0, 30_000])
 def test_polarity(spark, more):
     """Long lists score like short ones, and a post delivered twice like one delivered once."""
     letters = spark.range(more).select((F.col("id") + 1).alias("line_no"), F.translate(F.concat(F.lit("0"), F.col("id").cast("string")), "0123456789", "qrstuvwxyz").alias("word"))

@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmix.operators.sentiment import word_sets
+from trailmix.operators.sentiment import listed, word_sets
 
 DEFAULT_FEATURES = 1 << 18
 DEFAULT_SMOOTHING = 1.0
@@ -32,8 +32,7 @@ DEFAULT_SMOOTHING = 1.0
 def without_entries(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Adds ``words``: ``tokens`` without any matchable word-list entry."""
     positive, negative = word_sets(lexicon)
-    listed = sorted({*positive, *negative})
-    return posts.withColumn("words", F.filter("tokens", lambda t: ~t.isin(listed)) if listed else F.col("tokens"))
+    return posts.withColumn("words", F.expr(f"filter(tokens, t -> not ({listed(sorted({*positive, *negative}))}))"))
 
 
 def labelled(scored: DataFrame) -> DataFrame:

@@ -64,11 +64,14 @@ def word_sets(lexicon: DataFrame) -> tuple[list[str], list[str]]:
     return [r.word for r in rows if r.is_pos], [r.word for r in rows if r.is_neg]
 
 
-def _count_in(tokens: F.Column, words: list[str]) -> F.Column:
-    if not words:
-        return F.lit(0)
-    # ``isin`` over a literal list becomes a hash-set lookup per token.
-    return F.size(F.filter(tokens, lambda t: t.isin(words))).cast("int")
+def listed(words: list[str]) -> str:
+    """SQL condition that a token ``t`` is one of ``words`` (letters a-z only). Spark turns
+    it into a hash-set lookup; as text, long lists reach it in one piece."""
+    return f"t in ({', '.join(repr(w) for w in words)})" if words else "false"
+
+
+def _count_in(tokens: str, words: list[str]) -> F.Column:
+    return F.expr(f"cast(size(filter(`{tokens}`, t -> {listed(words)})) as int)")
 
 
 def with_polarity(posts: DataFrame, lexicon: DataFrame, tokens: str = "tokens") -> DataFrame:
@@ -78,5 +81,5 @@ def with_polarity(posts: DataFrame, lexicon: DataFrame, tokens: str = "tokens")
     streams need no key and nothing is shuffled.
     """
     pos, neg = word_sets(lexicon)
-    out = posts.withColumn("n_pos", _count_in(F.col(tokens), pos)).withColumn("n_neg", _count_in(F.col(tokens), neg))
+    out = posts.withColumn("n_pos", _count_in(tokens, pos)).withColumn("n_neg", _count_in(tokens, neg))
     return out.withColumn("polarity", F.signum(F.col("n_pos") - F.col("n_neg")).cast("int"))
