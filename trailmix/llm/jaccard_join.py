@@ -14,8 +14,8 @@ Lists never become all pairs of their members. The place of a shared element in
 says how many more the set can share, and so how large a partner may be. Members that
 rule each other out that way are never compared; of texts that only share a common
 passage, these are all. The others are first compared with one member of one of their
-lists, then with one of each list where it has another group, three times over; only
-members of groups still apart are compared further. Equal sets are one set throughout.
+lists, then with one of each list where it has another group, three times over, beginning with
+the one that meets most texts; only members of groups still apart are compared further. Equal sets are one set throughout.
 
 Null and empty texts have no shingles and link with nothing. Rows may repeat:
 equal ids are one document each time they occur, rows without an id are
@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     by_key = Window.partitionBy("key")
     member = lambda *order: F.min(F.struct(*order, "doc_id", "n", "most")).over(by_key)
     lists = _keys(firsts, light_boundary(sets), percent).select("*", F.count(F.lit(1)).over(by_key).alias("members"), F.min("n").over(by_key).alias("least"), member().alias("hub"))
-    lists = stored(lists.filter((F.col("members") > 1) & (F.col("most") >= F.col("least"))).drop("members", "least"), "lists")
+    lists = stored(lists.filter((F.col("members") > 1) & (F.col("most") >= F.col("least"))).drop("least"), "lists")
     fits = (F.col("n") <= F.col("hub.most")) & (F.col("hub.n") <= F.col("most"))
 
     def linked_among(pairs: DataFrame) -> DataFrame:
@@ -219,15 +219,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def mixed(lists: DataFrame, links: DataFrame) -> DataFrame:
         """Lists whose members are not all in one group yet, with each member's group."""
         groups = link_components(links, "a", "b").withColumnRenamed("node", "doc_id")
-        lists = lists.join(groups, "doc_id", "left").select("key", "doc_id", "n", "most", F.coalesce("component", "doc_id").alias("group"))
+        lists = lists.join(groups, "doc_id", "left").select("key", "doc_id", "n", "most", "met", F.coalesce("component", "doc_id").alias("group"))
         return stored(lists.select("*", F.min("group").over(by_key).alias("low"), F.max("group").over(by_key).alias("high")).filter("low != high").drop("low", "high"), "mixed")
 
     # One comparison per text settles most groups, however many lists they share.
     first = lists.filter((F.col("doc_id") != F.col("hub.doc_id")) & fits).groupBy(F.col("doc_id").alias("b")).agg(F.min("hub.doc_id").alias("a"))
     links = linked_among(first.select("a", "b"))
-    lists = mixed(lists, links)
+    # The text that meets most others in its lists is the likeliest to be what they were copied from.
+    lists = mixed(lists.withColumn("met", F.sum("members").over(Window.partitionBy("doc_id"))), links)
     for k in range(ROUNDS):
-        pairs = lists.withColumn("hub", member(F.xxhash64("doc_id", F.lit(k)).alias("order"), "group")).filter((F.col("group") != F.col("hub.group")) & fits)
+        order = F.xxhash64("doc_id", F.lit(k)) if k else -F.col("met")
+        pairs = lists.withColumn("hub", member(order.alias("order"), "group")).filter((F.col("group") != F.col("hub.group")) & fits)
         links = links.union(linked_among(pairs.select(F.least("hub.doc_id", "doc_id").alias("a"), F.greatest("hub.doc_id", "doc_id").alias("b")).distinct()))
         lists = mixed(lists, links)
     # The larger set of a pair looks for the sizes that it can link with.
