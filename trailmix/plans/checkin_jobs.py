@@ -477,7 +477,11 @@ def session_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Origin-destination counts of moves between nearest cities within sessions."""
-    loc = located(clean_rows(spark, folder), spark, folder)
+    return city_moves(located(clean_rows(spark, folder), spark, folder))
+
+
+def city_moves(loc: DataFrame) -> DataFrame:
+    """``city_transitions`` of located check-ins."""
     prev = with_previous(loc, "session_id", ["utc_time", "checkin_id", "city_id"], ["city_id", "country_code"])
     moves = prev.filter(F.col("_prev").isNotNull() & (F.col("_prev.city_id") != F.col("city_id")))
     per_user = moves.groupBy(F.col("_prev.city_id").alias("from_city_id"), F.col("city_id").alias("to_city_id"), "user_id").agg(
