@@ -3,7 +3,10 @@ nothing else is. All texts are made up for the tests."""
 
 import random
 
-from trailmix.llm.decontamination import contaminated
+import numpy as np
+import pytest
+
+from trailmix.llm.decontamination import ItemIndex, contaminated, edits_within
 
 DOCS, ITEMS = "doc_id long, text string, item_id string", "item_id long, text string"
 
@@ -62,3 +65,32 @@ def test_missing_short_and_repeated_rows(spark):
     got = sorted(((x.doc_id, x.item_id) for x in contaminated(docs, items).collect()), key=str)
     assert got == [(3, 7), (3, 7), (None, 7)]
     assert contaminated(docs.limit(0), items).collect() == [] and contaminated(docs, items.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("size", [5, 9, 10, 14, 15, 24, 25, 34, 60])
+def test_walks_meet_nearly_always_at_every_length(size):
+    """Random items, each with all permitted edits at random places of the middle of a text."""
+    r = np.random.default_rng(size)
+    words = lambda n: r.integers(1, 1 << 63, n, dtype=np.uint64)
+    found = 0
+    for _ in range(500):
+        item = words(size)
+        copy = list(item)
+        for k in sorted(r.choice(size, size // 5, replace=False), reverse=True):
+            copy[k : k + 1] = [[], words(1), [copy[k], *words(1)]][r.integers(3)]
+        found += len(ItemIndex([1], [item], 0.2).candidates(np.concatenate([words(9), np.array(copy, np.uint64), words(9)]))) > 0
+    assert found >= 495
+
+
+def test_search_equals_comparing_every_window(spark):
+    """Few different words, so that chance likenesses abound."""
+    r = random.Random(8)
+    text = lambda n: [r.choice("abcdefghijklmnopqrst") * 3 for _ in range(n)]
+    items = [text(n) for n in (5, 8, 10, 12, 16, 26)]
+    docs = [text(r.randint(0, 40)) + r.choice(items)[r.randint(0, 1) :] + text(r.randint(0, 40)) for _ in range(150)]
+    hashed = lambda words: np.array([sum(map(ord, w)) for w in words])
+    want = {(d, i): e for d, doc in enumerate(docs) for i, item in enumerate(items) if (e := edits_within(hashed(item), hashed(doc))[0]) <= len(item) // 5}
+    got = contaminated(spark.createDataFrame([(d, " ".join(t), None) for d, t in enumerate(docs)], DOCS), spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], ITEMS)).collect()
+    found = {(x.doc_id, x.item_id): x.edits for x in got}
+    assert set(found) <= set(want) and len(found) >= 0.99 * len(want)
+    assert all(want[k] == e for k, e in found.items())

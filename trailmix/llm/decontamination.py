@@ -4,10 +4,19 @@ A document is contaminated by an item when some stretch of it can be turned
 into the item by word insertions, deletions and replacements numbering at most
 a fifth of the item's words. Case and punctuation do not count.
 
-Every such document is found. An item that may take k edits is cut into k + 1
-parts; each edit touches one part at most, so a copy holds at least one part
-unchanged. All places of a document where a part of an item stands are candidates,
-and the words around each are checked by exact edit distance.
+Candidates come from locality-sensitive hashing. A random walk reads the words from a
+starting point on: at each step, a random bit of the current word says whether it moves
+to the next one. Texts that differ by few edits fall back into step, so edit distance
+becomes the number of steps at which their walks differ. A hash keeps the words seen at
+a few random steps. Every word of an item and of a document is a starting point for
+``WALKS`` walks; where an item and a document share a hash, the words around are
+checked by exact edit distance.
+
+An item of n words with k edits has a stretch of at least (n - k) / (k + 1) words
+unchanged, which is two to four; ``samples`` says how many words a hash may hold to fit
+in there. So many starts and walks make a miss unlikely: the tests measure that at least
+99 of 100 copies with all permitted edits are found at every length, and copies
+without edits share every hash.
 
 Null and empty texts contain nothing. Items of fewer than ``MIN_WORDS`` words
 cannot be told from chance and match nothing. Repeated rows give repeated
@@ -27,19 +36,40 @@ from trailmix.llm.tables import table
 from trailmix.llm.words import PUNCTUATION, mix, word_slices
 
 MIN_WORDS = 5
-#: The most words of a part that are looked up.
-PART_WORDS = 5
+#: Walks from each starting point.
+WALKS = 5
 #: Items are searched for in blocks of about this many words, one scan of the documents each.
 BLOCK_WORDS = 1 << 21
 
 
-def runs(words: np.ndarray) -> Iterator[np.ndarray]:
-    """Hashes of the runs of one word, two words and so on that begin at each word."""
-    out = words
-    yield out
-    for size in range(2, PART_WORDS + 1):
-        out = mix(out[:-1] + np.uint64(size)) + words[size - 1 :] if len(out) > 1 else out[:0]
-        yield out
+_rng = np.random.default_rng(9)
+_SEEDS = _rng.integers(1, 1 << 63, WALKS, dtype=np.uint64)
+#: The steps at which each walk looks, besides its start.
+_LOOKS = np.cumsum(_rng.integers(1, 4, (WALKS, 3)), axis=1).tolist()
+
+
+def samples(size: int) -> int:
+    """How many words a hash holds for items of ``size`` words."""
+    return 2 if size < 10 else 3 if size < 25 else 4
+
+
+def walk_hashes(words: np.ndarray, most: int = 4) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """``(walk, samples, hashes, spread)`` for 2 to ``most`` samples: a hash for each
+    starting word, and at how many different places it looked. Walks that reach the
+    last word stay there."""
+    start = np.arange(len(words))
+    for walk, (seed, looks) in enumerate(zip(_SEEDS, _LOOKS, strict=True)):
+        moves = mix(words ^ seed)
+        moves[-1:] = 0
+        at, out, spread, step = start, words, np.ones(len(words), np.int8), 0
+        for n, look in enumerate(looks[: most - 1], 2):
+            before = at
+            for step in range(step, look):
+                at = at + ((moves[at] >> np.uint64(step)) & np.uint64(1)).view(np.int64)
+            step = look
+            out = (out ^ (out >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[at]
+            spread = spread + (at != before)
+            yield walk, n, out ^ (out >> np.uint64(32)), spread
 
 
 def edits_within(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
@@ -58,39 +88,38 @@ def edits_within(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
 
 
 class ItemIndex:
-    """The parts of a block of items, by their number of words."""
+    """Walk hashes of a block of items, by walk and number of samples."""
 
     def __init__(self, ids: list, words: list[np.ndarray], most_edits: float):
         self.ids, self.words = ids, words
         self.room = [int(most_edits * len(own)) for own in words]
-        sizes = np.array([len(own) for own in words])
-        item = np.repeat(np.arange(len(words)), np.minimum(np.array(self.room) + 1, sizes))
-        part = np.arange(len(item)) - np.searchsorted(item, item)
-        parts = np.bincount(item)[item]
-        place = part * sizes[item] // parts
-        size = np.minimum((part + 1) * sizes[item] // parts - place, PART_WORDS)
-        first = (np.cumsum(sizes) - sizes)[item] + place
+        parts: dict[tuple[int, int], list[tuple[np.ndarray, ...]]] = {}
+        for item, own in enumerate(words):
+            for walk, n, hashes, spread in walk_hashes(own, samples(len(own))):
+                if n == samples(len(own)):
+                    # Walks that stood still saw too few words to tell an item from chance.
+                    far = np.flatnonzero(spread >= min(n, 3))
+                    parts.setdefault((walk, n), []).append((hashes[far], np.full(len(far), item), far))
         self.tables = {}
-        for n, hashes in enumerate(runs(np.concatenate(words)), 1):
-            own = np.flatnonzero(size == n)
-            if len(own):
-                keys = hashes[first[own]]
-                order = np.argsort(keys, kind="stable")
-                bits = np.zeros(1 << 22, bool)
-                bits[keys & np.uint64((1 << 22) - 1)] = True
-                self.tables[n] = keys[order], item[own][order], place[own][order], bits
+        for name, found in parts.items():
+            keys, items, places = (np.concatenate(x) for x in zip(*found, strict=True))
+            order = np.argsort(keys, kind="stable")
+            bits = np.zeros(1 << 22, bool)
+            bits[keys & np.uint64((1 << 22) - 1)] = True
+            self.tables[name] = keys[order], items[order], places[order], bits
+        self.most = max((n for _, n in self.tables), default=2)
 
     def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct ``(item, start, at)``: the item may begin near ``start``, as one of its parts stands at ``at``."""
+        """Distinct ``(item, start, at)``: the item may begin near ``start``, as a walk from ``at`` meets one of its own."""
         found = [np.zeros((0, 3), np.int64)]
-        for n, h in enumerate(runs(words), 1):
-            if n in self.tables:
-                keys, items, places, bits = self.tables[n]
+        for walk, n, h, _ in walk_hashes(words, self.most):
+            if (walk, n) in self.tables:
+                keys, items, places, bits = self.tables[walk, n]
                 at = np.flatnonzero(bits[h & np.uint64((1 << 22) - 1)])
                 low, high = np.searchsorted(keys, h[at]), np.searchsorted(keys, h[at], "right")
-                n = high - low
-                which = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = np.repeat(at, n)
+                each = high - low
+                which = np.repeat(low, each) + np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+                at = np.repeat(at, each)
                 found.append(np.stack([items[which], at - places[which], at], 1))
         return np.unique(np.concatenate(found), axis=0)
 
