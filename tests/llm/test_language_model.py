@@ -59,6 +59,18 @@ def test_expected_counts_equal_those_over_all_paths():
     assert np.allclose(lm.expected(spans.T, end, m), want, atol=1e-5)
 
 
+def test_only_texts_count_as_starts():
+    """A stream cut in two gives the starts of its texts, not that of the second part."""
+    m, end = a_model(2, 4), 3
+    parts = np.array([[0, 3, 1, 2], [1, 2, 0, 3], [0, 1, 2, 0]])
+    got = lm.expected(parts.T, end, m, np.array([True, False, True]))
+    assert np.allclose([got[0].sum(), got[1:3].sum(), got[3:].sum()], [3, 8, 12])
+    settled = np.linalg.matrix_power(m.moves, 1000)[0]
+    after = lm.Model(settled, m.moves, m.words)
+    want = lm.expected(parts[1:2].T, end, after)
+    assert np.allclose(lm.expected(parts[1:2].T, end, m, False)[1:], want[1:], atol=1e-5)
+
+
 def test_scores_of_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     got = {r.doc_id: r for r in lm.document_likelihoods(spark, f"{data_dir}/sf0.01").collect()}

@@ -7,7 +7,8 @@ has the same size for every corpus, while the word counts behind it grow with it
 
 Training is Baum-Welch: every pass runs over all training texts, and each task
 returns its expected counts, which are added up. For training, texts are read as one
-stream cut into spans, so that many spans advance together. Scoring is exact: the
+stream cut into spans, so that many spans advance together; a span that begins inside a
+text starts from the states' long-run shares. Scoring is exact: the
 scaled forward recursion over the whole text. Long texts are cut into stretches that
 advance at once from every possible state and are then chained.
 
@@ -92,18 +93,21 @@ class Model:
         return cls(start / start.sum(), moves / moves.sum(1, keepdims=True), words / words.sum(0))
 
 
-def expected(symbols: np.ndarray, end: int, model: Model) -> np.ndarray:
+def expected(symbols: np.ndarray, end: int, model: Model, begins: np.ndarray | bool = True) -> np.ndarray:
     """Expected counts in equally long spans (one per column) of the training
-    stream: rows for starts, moves from each state, and each symbol; columns by state."""
+    stream: rows for starts, moves from each state, and each symbol; columns by state.
+    ``begins`` tells which spans begin with a text."""
     length, spans = symbols.shape
     k = len(model.start)
     start, moves = model.start.astype(np.float32), model.moves.astype(np.float32)
     seen = model.words.astype(np.float32)[symbols]
     fresh = np.ones((length, spans, 1), bool)
+    fresh[0, :, 0] = begins
     fresh[1:, :, 0] = symbols[:-1] == end
+    settled = np.linalg.matrix_power(model.moves, 1 << 10).mean(0).astype(np.float32)
     state = np.empty_like(seen)
     for t in range(length):
-        now = np.where(fresh[t], start, state[t - 1] @ moves) * seen[t]
+        now = np.where(fresh[t], start, state[t - 1] @ moves if t else settled) * seen[t]
         state[t] = now / now.sum(1, keepdims=True)
     moved = np.zeros((k, k))
     later = np.ones((spans, k), np.float32)
@@ -166,16 +170,22 @@ def train(symbols: DataFrame, shares: np.ndarray, end: int, states: int = STATES
         shared = symbols.sparkSession.sparkContext.broadcast(model)
 
         def count(batches, shared=shared):
-            total, waiting = 0.0, np.zeros(0, np.uint16)
+            total, waiting, last = 0.0, np.zeros(0, np.uint16), end
+
+            def counts(spans: np.ndarray, last: int) -> np.ndarray:
+                return expected(spans.T, end, shared.value, np.append(last, spans[:-1, -1]) == end)
+
             for batch in batches:
                 waiting = np.concatenate([waiting, np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u2")])
                 while len(waiting) >= SPAN * SPANS:
-                    total = total + expected(waiting[: SPAN * SPANS].reshape(SPANS, SPAN).T, end, shared.value)
+                    total = total + counts(waiting[: SPAN * SPANS].reshape(SPANS, SPAN), last)
+                    last = waiting[SPAN * SPANS - 1]
                     waiting = waiting[SPAN * SPANS :]
             whole = len(waiting) // SPAN * SPAN
             for rest in (waiting[:whole].reshape(-1, SPAN), waiting[whole:].reshape(1, -1)):
                 if rest.size:
-                    total = total + expected(rest.T, end, shared.value)
+                    total = total + counts(rest, last)
+                    last = rest[-1, -1]
             if np.ndim(total):
                 yield blocks_of(total)
 
