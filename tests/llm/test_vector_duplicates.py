@@ -52,3 +52,12 @@ def test_repeated_rows_and_no_rows(spark):
     got = sorted(map(tuple, vd.similar_vectors(df).collect()), key=str)
     assert got == [(1, 1, 1, True), (1, 1, 1, True), (None, 0, None, True)]
     assert vd.similar_vectors(df.limit(0)).collect() == []
+
+
+def test_equal_vectors_count_as_links(spark):
+    """700 rows of three different vectors, two of them alike: links count every copy."""
+    near = {0: [1.0, 0.0, 0.0], 1: [1.0, 0.01, 0.0], 2: [0.0, 0.0, 1.0]}
+    kind = lambda k: 0 if k < 400 else 1 if k < 600 else 2
+    df = spark.createDataFrame([(700 - k, near[kind(k)], 1, "x") for k in range(700)], SCHEMA)
+    got = {700 - x.vec_id: (x.n_links, x.component_id) for x in vd.similar_vectors(df).collect()}
+    assert got == {k: (599, 101) if k < 600 else (99, 1) for k in range(700)}

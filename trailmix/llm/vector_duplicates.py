@@ -5,7 +5,8 @@ of ``TABLES`` hash tables projects them on ``PROJECTIONS`` random directions and
 cuts every projection into cells ``CELL`` wide; vectors in the same cells and
 with the same label are compared exactly, in double precision.
 
-A bucket may hold any share of all vectors. Large buckets are cut into blocks, and
+Equal vectors of one label are compared once, as one vector with a number of copies.
+A bucket may hold any share of the others. Large buckets are cut into blocks, and
 each pair of blocks is a unit of work; small buckets share one. Only sums per vector
 leave it: the number of its links found there, and the least id it reaches. A pair
 that meets in several tables counts in the first one only.
@@ -79,7 +80,7 @@ def _compare(least: float):
         n = t.num_rows
         units = np.frombuffer(b"".join(t.column("unit").to_pylist()), np.float64).reshape(n, -1)
         cells = t.column("cells").combine_chunks().flatten().to_numpy().reshape(n, TABLES)
-        ids, row, side = (t.column(c).to_numpy() for c in ("vec_id", "row", "side"))
+        ids, row, side, copies = (t.column(c).to_numpy() for c in ("vec_id", "row", "side", "copies"))
         which, within = t.column("nth")[0].as_py(), t.column("left")[0].as_py() == t.column("right")[0].as_py()
         a = np.arange(n) if within else np.flatnonzero(side == 0)
         b = np.arange(n) if within else np.flatnonzero(side == 1)
@@ -89,7 +90,7 @@ def _compare(least: float):
             x, y = x[x < y], y[x < y]
         met = (cells[x, which] == cells[y, which]) & ~(cells[x, :which] == cells[y, :which]).any(axis=1)
         x, y = x[met], y[met]
-        links = np.bincount(x, minlength=n) + np.bincount(y, minlength=n)
+        links = (np.bincount(x, copies[y], n) + np.bincount(y, copies[x], n)).astype(np.int64)
         low, before = ids.copy(), None
         while before is None or (low != before).any():
             before = low.copy()
@@ -106,9 +107,13 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     (``vec_id, embedding, label``); the component is the least id reachable over
     links, and the vector with that id is kept."""
     rows = stored(vectors.select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), F.col("label").cast("string"), F.col("embedding").cast("array<double>")), "vectors")
-    hashed = stored(_hashed(rows), "hashed")
+    hashed = stored(_hashed(rows).withColumn("same", F.md5("unit")), "hashed")
+    classes = hashed.groupBy("label", "same").agg(
+        F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit"), F.first("cells").alias("cells")
+    )
+    classes = stored(classes, "distinct-vectors")
     keys = ["nth", "cell", "label"]
-    entries = hashed.select("row", "label", F.posexplode("cells").alias("nth", "cell"))
+    entries = classes.select("row", "label", F.posexplode("cells").alias("nth", "cell"))
     sizes = entries.groupBy(*keys).agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
     units = sizes.groupBy("nth", "label").agg(F.ceil(F.sum("members") / SHARED).alias("units"))
     large = F.col("members") > BLOCK
@@ -121,12 +126,16 @@ def similar_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     own = F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
     work = entries.join(sizes, keys).select("row", "nth", "label", "unit_no", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     work = work.select("row", "nth", "label", "unit_no", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), (F.col("own") > F.col("other")).cast("int").alias("side"))
-    work = work.join(hashed.select("row", "vec_id", "unit", "cells"), "row")
+    work = work.join(classes.select("row", "vec_id", "copies", "unit", "cells"), "row")
     found = work.groupBy("nth", "label", "unit_no", F.size("cells"), F.length("unit"), "left", "right").applyInArrow(_compare(least), "row long, vec_id long, n_links long, partner long")
     found = stored(found.groupBy("row", "vec_id").agg(F.sum("n_links").alias("n_links"), F.collect_set("partner").alias("partners")), "links")
-    links = found.select("vec_id", F.explode("partners").alias("partner"))
-    groups = link_components(links, "vec_id", "partner").withColumnRenamed("node", "vec_id")
-    out = rows.select("row", "vec_id").join(found.select("row", "n_links"), "row", "left").join(groups, "vec_id", "left")
+    first = classes.select("label", "same", "copies", F.col("row").alias("first_row"), F.col("vec_id").alias("first_id"))
+    members = hashed.select("row", "vec_id", "label", "same").join(first, ["label", "same"])
+    equal = members.filter("vec_id != first_id").select("vec_id", F.col("first_id").alias("partner"))
+    groups = link_components(found.select("vec_id", F.explode("partners").alias("partner")).union(equal), "vec_id", "partner").withColumnRenamed("node", "vec_id")
+    linked = members.join(found.select(F.col("row").alias("first_row"), "n_links"), "first_row", "left")
+    linked = linked.select("row", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    out = rows.select("row", "vec_id").join(linked, "row", "left").join(groups, "vec_id", "left")
     component = F.coalesce("component", "vec_id")
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept"))
 
