@@ -52,6 +52,17 @@ def test_meetings_across_edges(spark):
     assert sorted(map(tuple, got)) == [(1, 2), (2, 3), (4, 5)]
 
 
+def test_rows_move_once_to_meet(spark, capsys):
+    rows = [(k, k % 3, "s", "2012-05-01 12:00:00", 0, 10.0, 20.0 + k % 2 / 1000) for k in range(12)]
+    met = meetings(valid_checkins(b.checkins(spark, [*rows, *rows])))
+    # Every pair of check-ins of different users, however often they are repeated.
+    assert met.count() == len({(i, j) for i in range(12) for j in range(12) if i % 3 < j % 3})
+    met.collect()
+    met.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    assert len([x for x in plan.splitlines() if "+- Exchange hashpartitioning(cube" in x and "Reused" not in x]) == 1 and "ReusedExchange" in plan
+
+
 def test_trips_go_on_over_hours_and_sessions(spark, tmp_path):
     cities = b.cities(spark, [(1, "Home", 0.0, 0.0, "AA"), (2, "Far", 0.0, 10.0, "BB"), (3, "Farther", 0.0, 20.0, "CC")])
     at = [0.0, 0.0, 0.1, 0.2, 10.0, 10.0, 20.0, 0.0, 10.0]
