@@ -1,11 +1,14 @@
 """Streaming jobs end with the same tables as their batch definitions, and a
 re-run resumes from the checkpoint without repeating rows."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 from trailmix.streaming import jobs as sj
 from trailmix.streaming import stream_sql as q
+from trailmix.streaming.sinks import stream_dir
 
 from .compare import assert_same, duck
 
@@ -52,6 +55,34 @@ def test_table_of_several_files_that_grows(spark, data_dir, tmp_path):
     assert_same(got, duck(f"{data_dir}/sf0.001").execute(PAIRS["streaming_session_lengths"]).df())
 
 
+def part_files(folder, data_dir, table, parts):
+    """Adds the given parts of 12 of a table to ``folder``, the earliest rows last."""
+    rows = pq.read_table(f"{data_dir}/sf0.001/{table}.parquet")
+    rows = rows.take(list(range(len(rows) - 1, -1, -1)))
+    target = folder / f"{table}.parquet"
+    target.mkdir(parents=True, exist_ok=True)
+    for k in parts:
+        start = k * len(rows) // 12
+        pq.write_table(rows.slice(start, (k + 1) * len(rows) // 12 - start), target / f"part-{k:02d}.parquet")
+
+
+TABLES = {"streaming_word_count": "text_lines", "post_stream_dedup": "posts", "streaming_sentiment_report": "posts", "streaming_daily_city_sentiment": "posts"}
+
+
+@pytest.mark.parametrize("name", ["checkin_stream_ingest"])
+def test_a_delivery_of_many_files_is_one_batch(spark, data_dir, tmp_path, name):
+    for fixed in ("cities", "positive_words", "negative_words"):
+        (tmp_path / f"{fixed}.parquet").symlink_to(f"{data_dir}/sf0.001/{fixed}.parquet")
+    # The second delivery holds repeats of the first one, late rows and new first rows of sessions.
+    for parts in (range(7), range(7, 12)):
+        part_files(tmp_path, data_dir, TABLES.get(name, "checkins"), parts)
+        got = getattr(sj, name)(spark, str(tmp_path)).toPandas()
+    assert_same(got, duck(f"{data_dir}/sf0.001").execute(PAIRS[name]).df())
+    own = "streaming_session_lengths" if name.endswith("histogram") else "streaming_session_distance" if name == "streaming_top_sessions" else name
+    commits = Path(stream_dir(spark, own, str(tmp_path))).glob("checkpoint/*/commits/[0-9]*")
+    assert {p.name for p in commits} == {"0", "1"}
+
+
 def test_country_never_repeats_in_a_row(spark, data_dir):
     from trailmix.plans.checkin_jobs import cross_border_sessions
 

@@ -1,16 +1,17 @@
 """Streaming jobs. Each reads its input table as a stream of files, processes
-everything available (``availableNow``), and returns the resulting table.
+everything available (``availableNow``) as one batch, however many files that is,
+and returns the resulting table.
 
-State lives under the shared work folder: running a job again resumes from its
-checkpoint and neither loses nor repeats rows. Deduplication and aggregation
-keep state for every key with no watermark, so a row counts however late it
-arrives; on large inputs use the RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``).
+State lies in tables under the shared work folder: running a job again resumes from
+its checkpoint and neither loses nor repeats rows. Nothing is forgotten, so a row
+counts however late it arrives, and no executor has to hold the state in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,21 +24,20 @@ from trailmix.operators import words as wo
 from trailmix.operators.nearest import nearest_city
 from trailmix.sources.schemas import CHECKINS_RAW, POSTS
 from trailmix.sources.tables import read_table
-from trailmix.streaming.sinks import batch_writer, latest, read_batches, run_to_end, stream_dir
-
+from trailmix.streaming.sinks import batch_writer, earlier, latest, merged, not_in, read_batch, read_batches, run_to_end, stream_dir, write_batch
 
 
 def _epoch_ntz():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def _stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = {"checkins": CHECKINS_RAW, "posts": POSTS}.get(name) or read_table(spark, folder, name, spread=False).schema
     # As a pattern, the path may be one file or a folder that receives part files.
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files)).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def _start(df: DataFrame, base: str, out: str, mode: str = "append", sink=None):
+def _start(df: DataFrame, base: str, out: str, sink: Callable[[DataFrame, int], None] | None = None, mode: str = "append"):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{base}/checkpoint/{out}")
     return writer.foreachBatch(sink or batch_writer(f"{base}/{out}")).trigger(availableNow=True).start()
 
@@ -45,18 +45,23 @@ def _start(df: DataFrame, base: str, out: str, mode: str = "append", sink=None):
 # --- ingest -----------------------------------------------------------------
 
 
+def _append_new(spark: SparkSession, path: str, schema: T.StructType, keys: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing the rows whose ``keys`` were never written before, once."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(not_in(batch.dropDuplicates(keys), earlier(spark, path, schema, batch_id), keys), path, batch_id)
+
+    return write
+
+
 def checkin_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Validate, type and append check-ins as they arrive; exact repeats are
     dropped however late they come; rejected rows go to quarantine."""
     base = stream_dir(spark, "checkin_stream_ingest", folder)
-    raw = _stream(spark, folder, "checkins")
-    clean = ck.valid_checkins(raw).dropDuplicates(ck.CLEAN_COLUMNS)
-    q1 = _start(clean, base, "clean")
-    q2 = _start(ck.rejected_checkins(_stream(spark, folder, "checkins")), base, "quarantine")
-    run_to_end(q1)
-    run_to_end(q2)
-    schema = ck.valid_checkins(read_table(spark, folder, "checkins", spread=False)).schema
-    return read_batches(spark, f"{base}/clean", schema).drop("_batch")
+    valid = ck.valid_checkins(_stream(spark, folder, "checkins"))
+    run_to_end(_start(valid, base, "clean", _append_new(spark, f"{base}/clean", valid.schema, ck.CLEAN_COLUMNS)))
+    run_to_end(_start(ck.rejected_checkins(_stream(spark, folder, "checkins")), base, "quarantine"))
+    return read_batches(spark, f"{base}/clean", valid.schema).drop("_batch")
 
 
 def post_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +74,16 @@ def post_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
 # --- live aggregates --------------------------------------------------------
 
 
+def _running(
+    spark: SparkSession, rows: DataFrame, base: str, out: str, keys: list[str], summary: Callable[[DataFrame], DataFrame], *values: Column
+) -> DataFrame:
+    """The ``summary`` of all rows so far: each batch adds the summary of its own rows,
+    and ``values`` put those of a key together."""
+    path = f"{base}/{out}"
+    run_to_end(_start(rows, base, out, lambda batch, batch_id: write_batch(summary(batch), path, batch_id)))
+    return merged(spark, path, summary(rows).schema, keys, *values)
+
+
 def _aggregate_stream(spark: SparkSession, df: DataFrame, base: str, out: str, keys: list[str]) -> DataFrame:
     run_to_end(_start(df, base, out, mode="update"))
     return latest(spark, f"{base}/{out}", df.schema, keys)
@@ -119,6 +134,9 @@ def streaming_daily_city_sentiment(spark: SparkSession, folder: str) -> DataFram
     return _aggregate_stream(spark, agg, base, "daily", ["place_name", "window_start"])
 
 
+_HOURLY_SCHEMA = "country_code string, window_start timestamp_ntz, n_checkins bigint, n_users bigint"
+
+
 def streaming_hourly_country_checkins(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct check-ins and users per country of the nearest city and UTC hour,
     emitted as windows change and kept for late rows."""
@@ -144,6 +162,12 @@ def streaming_hourly_country_checkins(spark: SparkSession, folder: str) -> DataF
     return a.join(b, on=keys).select(*keys, "n_checkins", "n_users")
 
 
+def _with_earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, keys: list[str]) -> DataFrame:
+    """The rows of one batch and all earlier rows of the keys that it touches."""
+    new, old = read_batch(spark, path, schema, batch_id), earlier(spark, path, schema, batch_id)
+    return new if old is None else new.union(old.join(new.select(*keys).distinct(), keys, "left_semi").select(*new.columns))
+
+
 # --- session distance with late anchors ------------------------------------
 
 _SESSION_SCHEMA = T.StructType(
