@@ -125,13 +125,21 @@ def streaming_daily_city_sentiment(spark: SparkSession, folder: str) -> DataFram
     """Posts and summed polarity per place and UTC day, each post once, however late."""
     base = stream_dir(spark, "streaming_daily_city_sentiment", folder)
     lex = se.lexicon_entries(read_table(spark, folder, "positive_words"), read_table(spark, folder, "negative_words"))
-    posts = se.kept_posts(_stream(spark, folder, "posts")).dropDuplicates(["post_id"])
-    scored = se.with_polarity(se.with_tokens(posts), lex)
+    scored = se.with_polarity(se.with_tokens(se.kept_posts(_stream(spark, folder, "posts"))), lex)
     day = F.timestamp_add("DAY", tf.epoch_day("epoch_ms"), _epoch_ntz())
-    agg = scored.groupBy("place_name", day.alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_posts"), F.sum("polarity").cast("long").alias("sentiment")
-    )
-    return _aggregate_stream(spark, agg, base, "daily", ["place_name", "window_start"])
+    scored = scored.select("post_id", "place_name", day.alias("window_start"), "polarity")
+    keys, posts_path, daily_path = ["place_name", "window_start"], f"{base}/posts", f"{base}/daily"
+    append = _append_new(spark, posts_path, scored.schema, ["post_id"])
+
+    def totals(posts: DataFrame) -> DataFrame:
+        return posts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_posts"), F.sum("polarity").cast("long").alias("sentiment"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        append(batch, batch_id)
+        write_batch(totals(read_batch(spark, posts_path, scored.schema, batch_id)), daily_path, batch_id)
+
+    run_to_end(_start(scored, base, "daily", process))
+    return merged(spark, daily_path, totals(scored).schema, keys, F.sum("n_posts").alias("n_posts"), F.sum("sentiment").alias("sentiment"))
 
 
 _HOURLY_SCHEMA = "country_code string, window_start timestamp_ntz, n_checkins bigint, n_users bigint"
