@@ -99,8 +99,10 @@ def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_session_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Every session's current row count and smallest user id."""
     base = stream_dir(spark, "streaming_session_lengths", folder)
-    lengths = ss.session_lengths(ck.valid_checkins(_stream(spark, folder, "checkins")))
-    return _aggregate_stream(spark, lengths, base, "lengths", ["session_id"]).select("session_id", "user_id", "n_checkins")
+    rows = ck.valid_checkins(_stream(spark, folder, "checkins")).select("session_id", "user_id")
+    return _running(
+        spark, rows, base, "lengths", ["session_id"], ss.session_lengths, F.min("user_id").alias("user_id"), F.sum("n_checkins").alias("n_checkins")
+    )
 
 
 def streaming_session_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
