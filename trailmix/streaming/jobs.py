@@ -200,18 +200,15 @@ def _session_distance_state(spark: SparkSession, folder: str) -> DataFrame:
     """
     base = stream_dir(spark, "streaming_session_distance", folder)
     rows_path, out_path = f"{base}/rows", f"{base}/sessions"
-    row_schema = ck.valid_checkins(read_table(spark, folder, "checkins", spread=False)).schema
+    valid = ck.valid_checkins(_stream(spark, folder, "checkins")).select("session_id", "user_id", "checkin_id", "utc_time", "lat", "lon")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{rows_path}/_batch={batch_id}")
-        touched = batch.select("session_id").distinct()
-        everything = read_batches(spark, rows_path, row_schema).drop("_batch")
-        rows = everything.join(touched, on="session_id", how="left_semi")
+        write_batch(batch, rows_path, batch_id)
+        rows = _with_earlier(spark, rows_path, valid.schema, batch_id, ["session_id"])
         stats = ss.session_stats(rows).select("session_id", "user_id", "n_checkins", F.col("anchor_km").alias("distance_km"))
-        stats.write.mode("overwrite").parquet(f"{out_path}/_batch={batch_id}")
+        write_batch(stats, out_path, batch_id)
 
-    valid = ck.valid_checkins(_stream(spark, folder, "checkins"))
-    run_to_end(_start(valid, base, "sessions", sink=process))
+    run_to_end(_start(valid, base, "sessions", process))
     return latest(spark, out_path, _SESSION_SCHEMA, ["session_id"])
 
 
