@@ -67,7 +67,7 @@ def checkin_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def post_stream_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Append posts as they arrive, dropping repeated deliveries even when late."""
     base = stream_dir(spark, "post_stream_dedup", folder)
-    run_to_end(_start(_stream(spark, folder, "posts").dropDuplicates(["post_id"]), base, "posts"))
+    run_to_end(_start(_stream(spark, folder, "posts"), base, "posts", _append_new(spark, f"{base}/posts", POSTS, ["post_id"])))
     return read_batches(spark, f"{base}/posts", POSTS).drop("_batch")
 
 
