@@ -92,8 +92,8 @@ def _aggregate_stream(spark: SparkSession, df: DataFrame, base: str, out: str, k
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over text lines arriving as a stream."""
     base = stream_dir(spark, "streaming_word_count", folder)
-    counts = wo.word_counts(_stream(spark, folder, "text_lines"))
-    return _aggregate_stream(spark, counts, base, "counts", ["word"])
+    lines = _stream(spark, folder, "text_lines").select("line")
+    return _running(spark, lines, base, "counts", ["word"], wo.word_counts, F.sum("count").alias("count"))
 
 
 def streaming_session_lengths(spark: SparkSession, folder: str) -> DataFrame:
