@@ -69,7 +69,7 @@ def part_files(folder, data_dir, table, parts):
 TABLES = {"streaming_word_count": "text_lines", "post_stream_dedup": "posts", "streaming_sentiment_report": "posts", "streaming_daily_city_sentiment": "posts"}
 
 
-@pytest.mark.parametrize("name", ["checkin_stream_ingest", "post_stream_dedup", "streaming_daily_city_sentiment", "streaming_session_distance", "streaming_session_length_histogram", "streaming_session_lengths", "streaming_top_sessions", "streaming_word_count"])
+@pytest.mark.parametrize("name", ["checkin_stream_ingest", "post_stream_dedup", "streaming_daily_city_sentiment", "streaming_sentiment_report", "streaming_session_distance", "streaming_session_length_histogram", "streaming_session_lengths", "streaming_top_sessions", "streaming_word_count"])
 def test_a_delivery_of_many_files_is_one_batch(spark, data_dir, tmp_path, name):
     for fixed in ("cities", "positive_words", "negative_words"):
         (tmp_path / f"{fixed}.parquet").symlink_to(f"{data_dir}/sf0.001/{fixed}.parquet")

@@ -115,9 +115,9 @@ def streaming_sentiment_report(spark: SparkSession, folder: str) -> DataFrame:
     base = stream_dir(spark, "streaming_sentiment_report", folder)
     lex = se.lexicon_entries(read_table(spark, folder, "positive_words"), read_table(spark, folder, "negative_words"))
     kept = se.with_polarity(se.with_tokens(se.kept_posts(_stream(spark, folder, "posts"))), lex)
-    kept = kept.withColumn("weekday", tf.weekday_of_epoch(tf.local_epoch_ms("epoch_ms", "utc_offset_s")))
-    agg = kept.groupBy("place_name", "weekday").agg(F.sum("polarity").cast("long").alias("sentiment"))
-    cur = _aggregate_stream(spark, agg, base, "sentiment", ["place_name", "weekday"])
+    kept = kept.select("place_name", tf.weekday_of_epoch(tf.local_epoch_ms("epoch_ms", "utc_offset_s")).alias("weekday"), "polarity")
+    total = lambda df: df.groupBy("place_name", "weekday").agg(F.sum("polarity").cast("long").alias("sentiment"))
+    cur = _running(spark, kept, base, "sentiment", ["place_name", "weekday"], total, F.sum("sentiment").alias("sentiment"))
     return cur.select(
         city_label("place_name").alias("city"), "place_name", "weekday", tf.weekday_name("weekday").alias("weekday_name"), "sentiment"
     ).orderBy("city", "weekday", "place_name")
