@@ -37,8 +37,8 @@ def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def _start(df: DataFrame, base: str, out: str, sink: Callable[[DataFrame, int], None] | None = None, mode: str = "append"):
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", f"{base}/checkpoint/{out}")
+def _start(df: DataFrame, base: str, out: str, sink: Callable[[DataFrame, int], None] | None = None):
+    writer = df.writeStream.option("checkpointLocation", f"{base}/checkpoint/{out}")
     return writer.foreachBatch(sink or batch_writer(f"{base}/{out}")).trigger(availableNow=True).start()
 
 
@@ -84,11 +84,6 @@ def _running(
     return merged(spark, path, summary(rows).schema, keys, *values)
 
 
-def _aggregate_stream(spark: SparkSession, df: DataFrame, base: str, out: str, keys: list[str]) -> DataFrame:
-    run_to_end(_start(df, base, out, mode="update"))
-    return latest(spark, f"{base}/{out}", df.schema, keys)
-
-
 def streaming_word_count(spark: SparkSession, folder: str) -> DataFrame:
     """Running word counts over text lines arriving as a stream."""
     base = stream_dir(spark, "streaming_word_count", folder)
@@ -149,27 +144,24 @@ _HOURLY_SCHEMA = "country_code string, window_start timestamp_ntz, n_checkins bi
 
 def streaming_hourly_country_checkins(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct check-ins and users per country of the nearest city and UTC hour,
-    emitted as windows change and kept for late rows."""
+    written anew for the windows that a batch changes, with its rows kept for late ones."""
     base = stream_dir(spark, "streaming_hourly_country_checkins", folder)
-    cities = read_table(spark, folder, "cities")
+    rows_path, located_path, counts_path = f"{base}/rows", f"{base}/located", f"{base}/counts"
+    cities, keys = read_table(spark, folder, "cities"), ["country_code", "window_start"]
+    hour = F.timestamp_add("HOUR", F.floor(tf.ntz_epoch_seconds("utc_time") / 3600).cast("long"), _epoch_ntz())
+    rows = ck.valid_checkins(_stream(spark, folder, "checkins")).select("checkin_id", "user_id", hour.alias("window_start"), "lat", "lon")
+    located_schema = T.StructType([T.StructField("country_code", T.StringType()), *[rows.schema[c] for c in ("window_start", "checkin_id", "user_id")]])
 
-    def located():
-        rows = ck.valid_checkins(_stream(spark, folder, "checkins"))
-        hour = F.timestamp_add("HOUR", F.floor(tf.ntz_epoch_seconds("utc_time") / 3600).cast("long"), _epoch_ntz())
-        return nearest_city(rows, cities).withColumn("window_start", hour)
-
-    # Streaming aggregates cannot count distinct values, so each count is a
-    # de-duplication followed by a count, in its own query.
-    ids = located().select("country_code", "window_start", "checkin_id").dropDuplicates().groupBy("country_code", "window_start").agg(
-        F.count(F.lit(1)).alias("n_checkins")
-    )
-    users = located().select("country_code", "window_start", "user_id").dropDuplicates().groupBy("country_code", "window_start").agg(
-        F.count(F.lit(1)).alias("n_users")
-    )
-    keys = ["country_code", "window_start"]
-    a = _aggregate_stream(spark, ids, base, "checkins", keys)
-    b = _aggregate_stream(spark, users, base, "users", keys)
-    return a.join(b, on=keys).select(*keys, "n_checkins", "n_users")
+    def process(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, rows_path, batch_id)
+        located = nearest_city(read_batch(spark, rows_path, rows.schema, batch_id), cities).filter(F.col("country_code").isNotNull())
+        write_batch(located.select(*located_schema.fieldNames()).distinct(), located_path, batch_id)
+        known = _with_earlier(spark, located_path, located_schema, batch_id, keys)
+        counts = known.groupBy(*keys).agg(F.count_distinct("checkin_id").alias("n_checkins"), F.count_distinct("user_id").alias("n_users"))
+        write_batch(counts, counts_path, batch_id)
+
+    run_to_end(_start(rows, base, "counts", process))
+    return latest(spark, counts_path, T.StructType.fromDDL(_HOURLY_SCHEMA), keys)
 
 
 def _with_earlier(spark: SparkSession, path: str, schema: T.StructType, batch_id: int, keys: list[str]) -> DataFrame:
