@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from trailmix.operators import checkins as ck
 from trailmix.operators import sessions as ss
-from trailmix.operators.nearest import nearest_city, nearest_city_brute_force
+from trailmix.operators.cities import valid_cities
+from trailmix.operators.nearest import city_lists, nearest_city, nearest_city_brute_force
 
 from . import builders as b
 
@@ -36,6 +37,15 @@ def test_grid_join_equals_brute_force(spark):
         assert np.allclose(joined.dist_km, joined.dist_km_b, atol=1e-9)
 
 
+def test_positions_far_from_every_city_meet_few_cities(spark):
+    rng = np.random.default_rng(5)
+    # All cities lie in one small area, so nearly every position on the sphere is far away.
+    places = zip(rng.uniform(40, 45, 2000).tolist(), rng.uniform(5, 10, 2000).tolist())
+    cities = b.cities(spark, [(i + 1, f"c{i}", la, lo, "K") for i, (la, lo) in enumerate(places)])
+    sizes = city_lists(valid_cities(cities), 3, 12).select(F.size("_cands").alias("n")).agg(F.max("n"), F.avg("n")).first()
+    assert sizes[0] <= 200 and sizes[1] <= 20
+
+
 def test_shuffle_path_equals_broadcast_path(spark):
     rng = np.random.default_rng(3)
     cities = b.cities(spark, [(i + 1, f"c{i}", la, lo, "K") for i, (la, lo) in enumerate(_random_points(rng, 200))])
