@@ -15,6 +15,10 @@ def test_nearest_city_has_no_cartesian_product(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_repeated_ids_are_compared_without_copies_of_the_rows(spark, data_dir):
+    assert "Expand" not in _plan(cj.checkin_duplicates_report(spark, f"{data_dir}/sf0.001"))
+
+
 def test_no_python_evaluation(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for df in [cj.top_sessions(spark, folder), pj.sentiment_report(spark, folder), cj.sessions_by_time_gap(spark, folder)]:
