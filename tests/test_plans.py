@@ -1,6 +1,8 @@
 """Plan shape: no Cartesian products, no Python evaluation, filters and column
 selections reach the Parquet scan."""
 
+import pytest
+
 from trailmix.plans import checkin_jobs as cj
 from trailmix.plans import post_jobs as pj
 
@@ -15,6 +17,11 @@ def test_nearest_city_has_no_cartesian_product(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
+@pytest.mark.parametrize("job", [cj.cross_border_sessions])
+def test_nearest_cities_are_looked_up_once(spark, data_dir, job):
+    assert _plan(job(spark, f"{data_dir}/sf0.001")).count("cities.parquet") <= 1
+
+
 def test_repeated_ids_are_compared_without_copies_of_the_rows(spark, data_dir):
     assert "Expand" not in _plan(cj.checkin_duplicates_report(spark, f"{data_dir}/sf0.001"))
 
