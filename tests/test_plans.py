@@ -17,7 +17,7 @@ def test_nearest_city_has_no_cartesian_product(spark, data_dir):
     assert "BroadcastHashJoin" in plan
 
 
-@pytest.mark.parametrize("job", [cj.cross_border_sessions, cj.city_transitions, cj.session_summary])
+@pytest.mark.parametrize("job", [cj.cross_border_sessions, cj.city_transitions, cj.session_summary, cj.checkin_daily_activity])
 def test_nearest_cities_are_looked_up_once(spark, data_dir, job):
     assert _plan(job(spark, f"{data_dir}/sf0.001")).count("cities.parquet") <= 1
 
