@@ -78,3 +78,12 @@ def test_strings_ordered_in_several_blocks(monkeypatch):
 def test_no_rows(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert rp.documents_without_repeats(spark, str(tmp_path)).collect() == []
+
+
+def test_only_the_table_that_the_result_reads_stays_on_disk(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("trailmix.llm.tables.work_path", lambda spark, *parts: str(tmp_path.joinpath(*parts)))
+    monkeypatch.setattr(rp, "GROUP", 3)
+    docs = spark.createDataFrame(list(enumerate(texts())), "doc_id long, text string")
+    found = rp.without_repeats(docs)
+    assert [p.name.split("-")[0] for p in (tmp_path / "llm").iterdir()] == ["spans"]
+    assert found.count() == len(texts())

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmix.llm.tables import stored, table
+from trailmix.llm.tables import Steps, table
 from trailmix.llm.words import mix
 
 #: Bytes of a string that counts as repeated, and of its anchor.
@@ -195,6 +195,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     doc, body = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.xxhash64(text)
     texts = docs.select(doc.alias("doc"), body.alias("body"), text.cast("binary").alias("bytes"))
+    steps = Steps(docs.sparkSession)
 
     def mark(batches):
         for batch in batches:
@@ -206,12 +207,13 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             if out[0]:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in out], names=["doc", "body", "place", "key", "around"])
 
-    marks = stored(texts.filter(F.length("bytes") >= LENGTH).mapInArrow(mark, "doc long, body long, place long, key long, around long"), "anchors")
+    marks = steps.stored(texts.filter(F.length("bytes") >= LENGTH).mapInArrow(mark, "doc long, body long, place long, key long, around long"), "anchors")
     # Written first, so that the join can split an anchor that stands in very many texts.
-    often = stored(marks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"), "shared-anchors")
-    marks = stored(marks.join(often, "key", "left_semi"), "repeated-anchors")
+    often = steps.stored(marks.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("key"), "shared-anchors")
+    marks = steps.stored(marks.join(often, "key", "left_semi"), "repeated-anchors")
+    steps.keep("repeated-anchors")
     strings = marks.groupBy("key", "around").agg((F.count(F.lit(1)) > 1).alias("copies"), F.min(F.struct("doc", "body", "place")).alias("one"))
-    strings = stored(strings.select("one.*", "key", "around", "copies"), "strings")
+    strings = steps.stored(strings.select("one.*", "key", "around", "copies"), "strings")
 
     def cut(batches):
         for batch in batches:
@@ -229,11 +231,14 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     if wide.isEmpty():
         covers = cuts.repartition("key").sortWithinPartitions("key").mapInArrow(_covers, _COVERS)
     else:
-        cuts = stored(cuts, "cuts")
+        cuts = steps.stored(cuts, "cuts")
         covers = cuts.join(wide, "key", "left_anti").repartition("key").sortWithinPartitions("key").mapInArrow(_covers, _COVERS)
         covers = covers.union(_counted(cuts.join(wide, "key", "left_semi").select(*cuts.columns)))
-    spans = marks.join(stored(covers, "covers"), ["key", "around"]).select("doc", "body", (F.col("place") + F.col("first")).alias("start"), (F.col("place") + F.col("last")).alias("end"))
-    spans = stored(spans.groupBy("doc", "body").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+    covers = steps.stored(covers, "covers")
+    steps.keep("repeated-anchors", "covers")
+    spans = marks.join(covers, ["key", "around"]).select("doc", "body", (F.col("place") + F.col("first")).alias("start"), (F.col("place") + F.col("last")).alias("end"))
+    spans = steps.stored(spans.groupBy("doc", "body").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")), "spans")
+    steps.keep("spans")
 
     @F.arrow_udf("removed array<struct<start long, end long>>, kept binary")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -251,8 +256,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         runs = pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
         return pa.StructArray.from_arrays([runs, pa.array(kept, pa.binary())], ["removed", "kept"])
 
-    rows = _beside(docs.select(F.struct("*").alias("row"), doc.alias("doc"), body.alias("body"), text.cast("binary").alias("bytes")), spans, "spans", "left")
-    return rows.withColumn("result", remove("bytes", "spans")).select(*[F.col("row")[c].alias(c) for c in docs.columns], "result.removed", "result.kept")
+    # A shuffled row holds its text once.
+    rows = _beside(docs.select(F.struct("*").alias("row"), doc.alias("doc"), body.alias("body")), spans, "spans", "left")
+    return rows.withColumn("result", remove(F.coalesce(F.col("row.text").cast("string"), F.lit("")).cast("binary"), "spans")).select(*[F.col("row")[c].alias(c) for c in docs.columns], "result.removed", "result.kept")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
