@@ -55,6 +55,18 @@ def test_shuffle_path_equals_broadcast_path(spark):
     assert a == c
 
 
+def test_points_of_a_large_gazetteer_meet_the_cities_in_one_join(spark):
+    cities = spark.createDataFrame(
+        [(1, "A", 0.0, 0.0, "AA", "Aland", "Other"), (1, "A", 0.0, 0.0, "AA", "Aland", "Other"), (2, "B", 50.0, 50.0, "BB", None, "Other")],
+        "city_id long, name string, lat double, lon double, country_code string, country_name string, type string",
+    )
+    points = spark.createDataFrame([(1, 1.0, 1.0), (2, 49.0, 51.0), (3, None, 2.0)], "_pid long, lat double, lon double")
+    small, large = nearest_city(points, cities), nearest_city(points, cities, broadcast_limit=0)
+    assert sorted(map(str, small.collect())) == sorted(map(str, large.collect()))
+    joins = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter")
+    assert (joins(small), joins(large)) == (3, 2)
+
+
 def test_histogram_adds_up_and_repartition_changes_nothing(spark, data_dir):
     from trailmix.sources.tables import read_table
 
