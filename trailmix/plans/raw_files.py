@@ -69,8 +69,10 @@ def text_file_report(spark: SparkSession, folder: str) -> DataFrame:
                 # Adding zero turns a negative zero into zero.
                 value = F.coalesce(F.expr(f"cast(try_cast(`{f.name}` as {f.dataType.simpleString()}) + 0 as string)"), value)
             columns.append(F.struct(F.lit(f.name).alias("column_name"), value.alias("value"), F.lit(1).alias("n")))
-        none = spark.createDataFrame([(feed, f.name, None, 0) for f in fields], "feed string, column_name string, value string, n int")
-        values_here = rows.select(F.lit(feed).alias("feed"), F.inline(F.array(*columns))).union(none)
+        # A file without lines is reported too.
+        none = [F.struct(F.lit(f.name).alias("column_name"), F.lit(None).cast("string").alias("value"), F.lit(0).alias("n")) for f in fields]
+        parts = [df.select(F.lit(feed).alias("feed"), F.inline(F.array(*c))) for df, c in ((rows, columns), (spark.range(1), none))]
+        values_here = parts[0].union(parts[1])
         values = values_here if values is None else values.union(values_here)
     # Equal values are combined before the shuffle, so a column of few values costs little.
     counts = values.groupBy("feed", "column_name", "value").agg(F.sum("n").alias("n"))
