@@ -27,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are closer to harmless labelled examples than to toxic ones.
     Those without text are kept unless most labelled examples are toxic."""
     index = toxicity.learn(docs, table(spark, folder, "labels"))
-    whole = docs.select(F.struct("*").alias("doc"), "text")
-    return toxicity.with_toxicity(whole, index).filter("toxicity.score < 0.5").select("doc.*")
+    whole = docs.select(F.struct("*").alias("doc"))
+    return toxicity.with_toxicity(whole, index, "doc.text").filter("toxicity.score < 0.5").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Token files and packed sequences against the tokenizer itself. All texts are made up for the tests."""
 
+import gc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -80,3 +82,15 @@ def test_patterns_hold_every_length_once(seed):
             back[x] += packs
     assert list(back.values()) == n.tolist()
     assert sum(p for p, _ in patterns) * 1024 <= 1.05 * (lengths @ n) + 1024 * (1 if seed else 10)
+
+
+def test_remembered_words_are_freed_when_other_tasks_run(spark):
+    """Workers that encoded texts keep no encoder once they run tasks without one."""
+    def kept(batches):
+        for _ in batches:
+            gc.collect()
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(o, tokens.Encoder) for o in gc.get_objects())]})
+
+    docs = spark.range(40, numPartitions=4).selectExpr("id as doc_id", "concat('word ', id) as text")
+    assert packing.token_pieces(docs, tokens.vocabulary()).count() == 40
+    assert {r["n"] for r in spark.range(40, numPartitions=8).mapInArrow(kept, "n long").collect()} == {0}

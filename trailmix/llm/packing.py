@@ -91,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 0, most: int = L
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, seen = encoder(description.value), TaskContext.get().partitionId(), [0] * (most + 1)
+        encode, part, seen = encoder(description), TaskContext.get().partitionId(), [0] * (most + 1)
         for batch in batches:
             rows, size = [], 0
             for doc, ids in zip(batch.column(0).to_pylist(), encode(t.as_py() for t in batch.column(1)), strict=True):

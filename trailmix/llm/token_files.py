@@ -70,7 +70,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> Non
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(description.value)
+        encode = encoder(description)
         part, first = TaskContext.get().partitionId(), 0
         doc_ids, ends, parts, size = [], [], [], 0
 

@@ -6,10 +6,10 @@ space before it is encoded once and its ids are reused wherever it returns.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import os
 import re
+import weakref
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -111,10 +111,16 @@ class Encoder:
             yield from map(self._by_words, some, split)
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(description: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
-    return Encoder(description)
+#: The encoders of a Python worker by their shared descriptions. Once other tasks run there,
+#: Spark drops the description, and the words that its encoder remembers go with it.
+_ENCODERS: weakref.WeakKeyDictionary[Broadcast[str], Encoder] = weakref.WeakKeyDictionary()
+
+
+def encoder(description: Broadcast[str]) -> Encoder:
+    """One encoder for all tasks of a Python worker that share ``description``."""
+    if description not in _ENCODERS:
+        _ENCODERS[description] = Encoder(description.value)
+    return _ENCODERS[description]
 
 
 def vocabulary(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
