@@ -6,7 +6,6 @@ space before it is encoded once and its ids are reused wherever it returns.
 
 from __future__ import annotations
 
-import itertools
 import os
 import re
 import weakref
@@ -58,13 +57,14 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode words in one go: each begins at the only token with a space."""
-        self.size += sum(map(len, words)) + 8 * len(words)
-        whole, marked = set(), []
-        for w in words:
+        self.size += len("".join(words)) + 8 * len(words)
+        known = words & self.earlier.keys()
+        self.words.update(zip(known, map(self.earlier.__getitem__, known), strict=True))
+        words -= known
+        whole, marked = set(filter(str.isalnum, words)), []
+        for w in words - whole:
             core = w.rstrip(_MARKS)
-            if w in self.earlier:
-                self.words[w] = self.earlier[w]
-            elif not w or w[-1].isspace():
+            if not w or w[-1].isspace():
                 self.words[w] = None
             elif len(core) == len(w) or not core or not core[-1].isalnum():
                 whole.add(w)
@@ -75,8 +75,8 @@ class Encoder:
         if whole := list(whole):
             ids = np.array(self.tokenizer.encode_batch_fast([" " + " ".join(whole)], add_special_tokens=False)[0].ids, "<u4")
             cuts = [*(4 * np.flatnonzero(self.spaced[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.words.update((w, data[a:b]) for w, (a, b) in zip(whole, itertools.pairwise(cuts), strict=True))
+            own = map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:]))
+            self.words.update(zip(whole, own, strict=True))
         for w, core, marks in marked:
             self.words[w] = self.words[core] + (self.pieces.get(marks) or self._by_pieces(marks))
 
